@@ -32,6 +32,16 @@ def parse_records(lines: DataFrame, layout: RecordLayout,
     ``carry`` names input columns passed through unchanged (default: every
     column except the line itself).
     """
+    flagged = flag_records(lines, layout, carry, line_col)
+    return flagged.filter(F.col(VALID)).drop(VALID)
+
+
+VALID = "__valid"
+
+
+def flag_records(lines: DataFrame, layout: RecordLayout,
+                 carry: list[str] | None = None, line_col: str = "line") -> DataFrame:
+    """Every line with its typed fields and a ``__valid`` flag (for quarantines)."""
     if carry is None:
         carry = [c for c in lines.columns if c != line_col]
     tokens = split_tokens(F.col(line_col), layout.separator)
@@ -44,7 +54,8 @@ def parse_records(lines: DataFrame, layout: RecordLayout,
     for name in layout.columns:
         c = F.col(f"{_REC}.{name}").isNotNull()
         cond = c if cond is None else cond & c
-    return record.filter(cond).select(*carry, *[F.col(f"{_REC}.{n}").alias(n) for n in layout.columns])
+    return record.select(*carry, *[F.col(f"{_REC}.{n}").alias(n) for n in layout.columns],
+                         cond.alias(VALID))
 
 
 def ingest_birth_names(lines: DataFrame) -> DataFrame:
