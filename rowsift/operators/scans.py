@@ -85,7 +85,7 @@ def sessions(df: DataFrame, group: Sequence[str], time: str, gap: int) -> DataFr
 
 
 def exponential_average(df: DataFrame, group: str, order: Sequence[str], value: str, alpha: float,
-                        time: str, chunk_seconds: int = 3600, alias: str = "ema") -> DataFrame:
+                        time: str, chunk_seconds: int = 86400, alias: str = "ema") -> DataFrame:
     """Per group, in ``order``: ema_1 = v_1, ema_i = alpha*v_i + (1-alpha)*ema_(i-1).
 
     A NaN makes its own and every later value NaN. ``order`` must start with

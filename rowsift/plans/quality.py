@@ -9,32 +9,32 @@ from pyspark.sql import functions as F
 
 from rowsift.sources import ingest as I
 from rowsift.sources import lines as L
+from rowsift.sources.records import BIRTH_NAME, DEATH, POLLUTION, SENSOR, RecordLayout
 
-_INGESTS = [
-    (L.NAME_LINES, I.ingest_birth_names),
-    (L.DEATH_LINES, I.ingest_deaths),
-    (L.SENSOR_LINES, I.ingest_sensor),
-    (L.POLLUTION_LINES, I.ingest_pollution),
+_LAYOUTS = [
+    (L.NAME_LINES, BIRTH_NAME),
+    (L.DEATH_LINES, DEATH),
+    (L.SENSOR_LINES, SENSOR),
+    (L.POLLUTION_LINES, POLLUTION),
 ]
 
 
-def reject_report_of(table: str, lines: DataFrame, ingest) -> DataFrame:
+def reject_report_of(table: str, lines: DataFrame, layout: RecordLayout) -> DataFrame:
     """Lines, kept lines and dropped lines per source file of one line table.
 
-    Both counts are partial aggregates keyed by file; the join is between
-    two per-file results, one row per file each.
+    One pass: every line is parsed once with a validity flag and counted in
+    a partial aggregate keyed by file.
     """
-    read = lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("n_lines"))
-    kept = ingest(lines).groupBy("source_file").agg(F.count(F.lit(1)).alias("n_kept"))
-    joined = read.join(kept, "source_file", "left")
-    n_kept = F.coalesce(F.col("n_kept"), F.lit(0).cast("bigint"))
-    return joined.select(F.lit(table).alias("table_name"), "source_file", "n_lines",
-                         n_kept.alias("n_kept"), (F.col("n_lines") - n_kept).alias("n_dropped"))
+    flagged = I.flag_records(lines.select("source_file", "line"), layout, carry=["source_file"])
+    counts = flagged.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count(F.when(F.col(I.VALID), 1)).alias("n_kept"))
+    return counts.select(F.lit(table).alias("table_name"), "source_file", "n_lines", "n_kept",
+                         (F.col("n_lines") - F.col("n_kept")).alias("n_dropped"))
 
 
 def ingest_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per line table and file: lines read, kept by its ingest, and dropped."""
-    parts = [reject_report_of(t, L.read_line_table(spark, data_dir, t), fn) for t, fn in _INGESTS]
+    parts = [reject_report_of(t, L.read_line_table(spark, data_dir, t), layout) for t, layout in _LAYOUTS]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -56,3 +56,25 @@ def ingest_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_pollution_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed 8-field readings of the data folder's air-quality lines."""
     return I.pollution_readings(spark, data_dir)
+
+
+def _reject_sql(table: str, view: str, records_cte: str) -> str:
+    return records_cte + f"""
+SELECT '{table}' AS table_name, l.source_file, l.n_lines, coalesce(k.n_kept, 0) AS n_kept,
+       l.n_lines - coalesce(k.n_kept, 0) AS n_dropped
+FROM (SELECT source_file, count(*) AS n_lines FROM {table} GROUP BY 1) l
+LEFT JOIN (SELECT source_file, count(*) AS n_kept FROM {view} GROUP BY 1) k USING (source_file)"""
+
+
+def _reject_report_sql() -> str:
+    from rowsift.sources import ingest_sql as Q
+
+    parts = [_reject_sql("name_lines", "birth_names", Q.BIRTH_NAME_RECORDS),
+             _reject_sql("death_lines", "deaths", Q.DEATH_RECORDS),
+             _reject_sql("sensor_lines", "sensor_readings", Q.SENSOR_RECORDS),
+             _reject_sql("pollution_lines", "pollution_readings", Q.POLLUTION_RECORDS)]
+    return "\nUNION ALL\n".join(f"SELECT * FROM ({p})" for p in parts)
+
+
+# Reference SQL (DuckDB dialect) for ingest_reject_report; a test oracle.
+REJECT_REPORT = _reject_report_sql()

@@ -98,7 +98,7 @@ def pollution_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid rows of the live feed table: received_at, line and the 19 fields."""
-    return ingest_feed(L.read_table(spark, data_dir, L.SENSOR_FEED))
+    return ingest_feed(L.read_feed(spark, data_dir))
 
 
 def ingest_feed(feed: DataFrame) -> DataFrame:

@@ -24,9 +24,27 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed table (received_at, line), spread over the cores."""
+    return spread(read_table(spark, data_dir, SENSOR_FEED).select("received_at", "line"))
+
+
 def read_line_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A line table: (source_file, line_no, line), one row per raw line."""
-    return read_table(spark, data_dir, table).select("source_file", "line_no", "line")
+    return spread(read_table(spark, data_dir, table).select("source_file", "line_no", "line"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all cores when it has fewer splits than cores.
+
+    Parsing is CPU-bound, and a small file stored as one row group is read by
+    a single task. Large inputs already have at least one split per core and
+    are returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, ddl: str,
