@@ -8,7 +8,7 @@ from rowsift.plans import sensors as S
 from rowsift.plans import sensors_sql as Q
 from rowsift.sources import ingest as I
 from rowsift.sources.sinks import text_lines
-from compare import assert_same_rows, rows_of_sql
+from compare import assert_same_rows, rows_of_spark, rows_of_sql
 from rowsift.sources.ingest_sql import SENSOR_RECORDS
 
 CASES = [
@@ -104,6 +104,6 @@ def test_quantiles_within_rank_bounds(spark, sf001):
 def test_upsert_rerun_is_unchanged(spark, tiny, tmp_path):
     table = str(tmp_path / "readings")
     readings = I.sensor_readings(spark, tiny)
-    once = sorted(map(tuple, S.merge_readings(spark, readings, table).collect()))
-    twice = sorted(map(tuple, S.merge_readings(spark, readings, table).collect()))
+    once = sorted(rows_of_spark(S.merge_readings(spark, readings, table)), key=str)
+    twice = sorted(rows_of_spark(S.merge_readings(spark, readings, table)), key=str)
     assert once == twice
