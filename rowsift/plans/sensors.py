@@ -19,6 +19,7 @@ from rowsift.operators.upsert import merge_into_table
 from rowsift.session import work_path
 from rowsift.sources import ingest as I
 from rowsift.sources.records import SENSOR
+from rowsift.sources.lines import read_text_folder
 from rowsift.sources.sinks import write_ordered_text
 
 _INT_FIELDS = [n for n, _ in SENSOR.fields[:9]]
@@ -35,6 +36,10 @@ def reading_line(df: DataFrame) -> Column:
     return F.concat_ws(",", *parts)
 
 
+MERGE_ORDER = ["epoch_s", "station_id", "sequence_number"] + \
+    [c for c in SENSOR.columns if c not in ("epoch_s", "station_id", "sequence_number")]
+
+
 def sensor_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                  single_file: bool = False) -> DataFrame:
     """Merge every station file into one time-ordered comma-separated dataset.
@@ -45,12 +50,26 @@ def sensor_merge(spark: SparkSession, data_dir: str, output_dir: str | None = No
     returned rows are the written lines read back and parsed, in that order.
     """
     output_dir = output_dir or work_path(spark, "sensor_merge")
-    order = ["epoch_s", "station_id", "sequence_number"] + \
-        [c for c in SENSOR.columns if c not in ("epoch_s", "station_id", "sequence_number")]
-    readings = I.sensor_readings(spark, data_dir).select(*SENSOR.columns)
-    write_ordered_text(readings.withColumn("line", reading_line(readings)), output_dir, order,
+    return merge_readings_to_text(spark, I.sensor_readings(spark, data_dir), output_dir, single_file)
+
+
+def merge_station_folder(spark: SparkSession, folder: str, output_dir: str,
+                         single_file: bool = False) -> DataFrame:
+    """``sensor_merge`` over a folder of plain station text files.
+
+    Every regular file directly in ``folder`` is read; subfolders are not.
+    """
+    lines = read_text_folder(spark, folder).withColumn("line_no", F.lit(None).cast("bigint"))
+    return merge_readings_to_text(spark, I.ingest_sensor(lines), output_dir, single_file)
+
+
+def merge_readings_to_text(spark: SparkSession, readings: DataFrame, output_dir: str,
+                           single_file: bool = False) -> DataFrame:
+    """Write ingested readings as ordered comma-separated lines; read them back."""
+    typed = readings.select(*SENSOR.columns)
+    write_ordered_text(typed.withColumn("line", reading_line(typed)), output_dir, MERGE_ORDER,
                        single_file=single_file)
-    return read_merged(spark, output_dir, order)
+    return read_merged(spark, output_dir, MERGE_ORDER)
 
 
 def read_merged(spark: SparkSession, path: str, order: list[str]) -> DataFrame:

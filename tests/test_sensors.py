@@ -107,3 +107,20 @@ def test_upsert_rerun_is_unchanged(spark, tiny, tmp_path):
     once = sorted(rows_of_spark(S.merge_readings(spark, readings, table)), key=str)
     twice = sorted(rows_of_spark(S.merge_readings(spark, readings, table)), key=str)
     assert once == twice
+
+
+def test_merge_from_text_folder_skips_subfolders(spark, tmp_path):
+    folder = tmp_path / "stations"
+    (folder / "nested").mkdir(parents=True)
+    a = "7 2024 1 1 0 0 {s} {e} {q} 30 30 1 15 868 4 3 {c} 2 1"
+    (folder / "station-7.txt").write_text("\n".join([a.format(s=0, e=1704067200, q=1, c="98.126"),
+                                                      a.format(s=20, e=1704067220, q=3, c="1"),
+                                                      "junk line"]) + "\n")
+    (folder / "station-8.txt").write_text("\n".join([a.format(s=10, e=1704067210, q=2, c="NaN"),
+                                                      a.format(s=0, e=1704067200, q=1, c="98.126")]) + "\n")
+    (folder / "nested" / "station-9.txt").write_text(a.format(s=5, e=1704067205, q=9, c="5") + "\n")
+    out = str(tmp_path / "merged")
+    rows = S.merge_station_folder(spark, str(folder), out).collect()
+    assert [r.epoch_s for r in rows] == [1704067200, 1704067200, 1704067210, 1704067220]
+    assert rows[0].line == rows[1].line == "7,2024,1,1,0,0,0,1704067200,1,30.0,30.0,1.0,15.0,868.0,4.0,3.0,98.126,2.0,1.0"
+    assert "NaN" in rows[2].line
