@@ -25,7 +25,7 @@ def test_rolling_max_stream_matches_sql(spark, sf001, out):
 
 
 def test_rolling_max_batch_equals_stream(spark, sf001, out):
-    batch = W.sensor_window_max(I.sensor_readings(spark, sf001))
+    batch = W.window_max_current(I.sensor_readings(spark, sf001))
     assert_same_rows(batch, sf001, Q.SENSOR_WINDOW_MAX)
 
 
@@ -72,7 +72,7 @@ def test_watermarked_windows_are_final_and_unique(spark, sf001, tmp_path):
     # every emitted window holds the maximum of the readings that were on time,
     # which can only be at most the full batch maximum
     full = {(r.station_id, r.window_end): r.max_current
-            for r in W.sensor_window_max(I.feed_readings(spark, sf001)).collect()}
+            for r in W.window_max_current(I.feed_readings(spark, sf001)).collect()}
     assert all(k in full and (r.max_current <= full[k] or full[k] != full[k]) for k, r in zip(keys, rows))
 
 
