@@ -3,6 +3,9 @@
 Spark has no built-in Unicode normalization, so this one step runs as an
 Arrow-batched pandas UDF. Callers apply it to distinct values only (after an
 aggregate), never to every record.
+
+The UDF is built inside ``fold_name`` so it is shipped to the executors by
+value and works without the package installed on them.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
@@ -21,6 +25,13 @@ def fold(text: str | None) -> str | None:
     return unicodedata.normalize("NFC", text).strip().lower()
 
 
-@pandas_udf(StringType())
-def fold_name(names: pd.Series) -> pd.Series:
-    return names.map(fold)
+def fold_name(names: Column) -> Column:
+    """``fold`` applied to a string column."""
+
+    @pandas_udf(StringType())
+    def folded(values: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        return values.map(lambda t: None if t is None else ud.normalize("NFC", t).strip().lower())
+
+    return folded(names)
