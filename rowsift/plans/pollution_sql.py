@@ -58,3 +58,8 @@ SELECT latitude, longitude, count(*) AS n_readings,
        CASE WHEN count(*) >= 2 AND min(ozone) < max(ozone) AND min(nitrogen_dioxide) < max(nitrogen_dioxide)
             THEN corr(CAST(ozone AS DOUBLE), CAST(nitrogen_dioxide AS DOUBLE)) END AS corr
 FROM pollution_readings GROUP BY 1, 2"""
+
+DAILY_COMPLETENESS = _TIMED + """
+SELECT latitude, longitude, CAST(t AS DATE) AS day, count(*) AS n_readings,
+       count(DISTINCT floor(epoch(t) / 300)) AS n_slots, 288 - count(DISTINCT floor(epoch(t) / 300)) AS n_missing
+FROM timed WHERE t IS NOT NULL GROUP BY 1, 2, 3"""

@@ -210,3 +210,15 @@ def sensor_feed_latency(spark: SparkSession, data_dir: str, late_after: float =
     return f.select("station_id", delay.alias("d")).groupBy("station_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.avg("d").alias("mean_delay_s"),
         F.max("d").alias("max_delay_s"), F.count(F.when(F.col("d") > late_after, 1)).alias("n_late"))
+
+
+def sensor_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and UTC hour of day (0-23): readings, and the mean and
+    maximum of the finite solar currents, a daily production profile."""
+    r = I.sensor_readings(spark, data_dir)
+    x = F.col("solar_panel_current")
+    hour = (F.pmod(F.col("epoch_s").cast("bigint"), F.lit(86400)) / 3600).cast("int").alias("hour_of_day")
+    finite = F.when(_finite(x), x)
+    return r.groupBy("station_id", hour).agg(
+        F.count(F.lit(1)).alias("n_readings"), F.avg(finite.cast("double")).alias("mean_current"),
+        F.max(finite).alias("max_current"))

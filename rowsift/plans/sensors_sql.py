@@ -102,3 +102,10 @@ FEED_LATENCY = FEED_RECORDS + """
 SELECT station_id, count(*) AS n_rows, avg(d) AS mean_delay_s, max(d) AS max_delay_s,
        count(*) FILTER (WHERE d > 60) AS n_late
 FROM (SELECT station_id, epoch_us(received_at) / 1e6 - epoch_s AS d FROM feed_readings) GROUP BY 1"""
+
+HOURLY_PROFILE = _R + """
+SELECT station_id, CAST(floor((CAST(epoch_s AS BIGINT) % 86400 + 86400) % 86400 / 3600) AS INTEGER) AS hour_of_day,
+       count(*) AS n_readings,
+       avg(CAST(solar_panel_current AS DOUBLE)) FILTER (WHERE isfinite(solar_panel_current)) AS mean_current,
+       max(solar_panel_current) FILTER (WHERE isfinite(solar_panel_current)) AS max_current
+FROM sensor_readings GROUP BY 1, 2"""

@@ -14,6 +14,7 @@ CASES = [
     (P.pollution_unparsed_times, Q.UNPARSED_TIMES),
     (P.pollution_correlation, Q.OZONE_NO2_CORRELATION),
     (P.pollution_merge, Q.MERGED_READINGS),
+    (P.pollution_daily_completeness, Q.DAILY_COMPLETENESS),
 ]
 
 

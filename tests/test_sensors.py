@@ -25,6 +25,7 @@ CASES = [
     (S.sensor_readings_upsert, Q.READINGS_BY_KEY),
     (S.sensor_feed_latency, Q.FEED_LATENCY),
     (S.sensor_merge, Q.MERGED_READINGS),
+    (S.sensor_hourly_profile, Q.HOURLY_PROFILE),
 ]
 
 
