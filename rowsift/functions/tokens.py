@@ -27,7 +27,9 @@ def split_tokens(line: Column, separator: str) -> Column:
     """``line.split(separator)`` with the JVM's rules: no quoting, adjacent
     separators give an empty token, trailing empty tokens are dropped."""
     sep = re.escape(separator)
-    return F.split(F.regexp_replace(line, f"(?:{sep})+\\z", ""), sep, -1)
+    # Only a line ending in the separator has trailing empty tokens to drop.
+    trimmed = F.when(line.endswith(separator), F.regexp_replace(line, f"(?:{sep})+\\z", "")).otherwise(line)
+    return F.split(trimmed, sep, -1)
 
 
 def int32(token: Column) -> Column:

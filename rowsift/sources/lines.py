@@ -41,10 +41,13 @@ def spread(df: DataFrame) -> DataFrame:
     a single task. Large inputs already have at least one split per core and
     are returned unchanged, so no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) keep the scan as is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, ddl: str,
