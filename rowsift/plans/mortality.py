@@ -38,7 +38,7 @@ def _older_men(older_than: int = OLDER_THAN) -> Column:
     return (F.col("sex") == "M") & (F.col("age") > older_than)
 
 
-# --- the original program's questions -------------------------------------
+# --- the core questions -------------------------------------------------
 
 def deaths_female_june(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deaths of women in June."""

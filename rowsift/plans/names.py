@@ -31,7 +31,7 @@ def _female(records: DataFrame) -> DataFrame:
     return records.filter(F.col("gender") == "F")
 
 
-# --- the original program's questions -------------------------------------
+# --- the core questions -------------------------------------------------
 
 def rarest_female_of(records: DataFrame) -> DataFrame:
     sums = _female(records).groupBy("name").agg(F.sum("births").alias("total_births"))
