@@ -80,3 +80,23 @@ def test_death_field_count(spark):
 def test_ingest_matches_sql(spark, request, folder, fn, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(fn(spark, data_dir), data_dir, sql)
+
+
+def test_text_folder_rejects_partition_like_subfolders(spark, tmp_path):
+    from rowsift.sources.lines import read_text_folder
+
+    (tmp_path / "k=v").mkdir()
+    (tmp_path / "k=v" / "a.txt").write_text("1,Ada,1990,F,NY,7\n")
+    (tmp_path / "b.txt").write_text("2,Zoe,1990,F,NY,7\n")
+    with pytest.raises(ValueError):
+        read_text_folder(spark, str(tmp_path))
+
+
+def test_text_folder_reads_regular_files_only(spark, tmp_path):
+    from rowsift.sources.lines import read_text_folder
+
+    (tmp_path / "sub").mkdir()
+    (tmp_path / "sub" / "a.txt").write_text("1,Ada,1990,F,NY,7\n")
+    (tmp_path / "b.txt").write_text("Id,Name,Year,Gender,State,Count\n2,Zoe,1990,F,NY,7\n")
+    lines = read_text_folder(spark, str(tmp_path)).withColumn("line_no", F.lit(None).cast("bigint"))
+    assert [r.id for r in I.ingest_birth_names(lines).collect()] == [2]

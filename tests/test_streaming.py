@@ -79,3 +79,18 @@ def test_watermarked_windows_are_final_and_unique(spark, sf001, tmp_path):
 def test_socket_plan_builds(spark):
     df = W.socket_rolling_max(spark, "localhost", 9)
     assert df.isStreaming and df.columns == ["station_id", "window_end", "max_current"]
+
+
+def test_interval_trigger_keeps_running_until_stopped(spark, sf001, tmp_path):
+    out = str(tmp_path / "live")
+    lines = L.stream_table(spark, sf001, L.POLLUTION_LINES, L.LINE_TABLE_DDL)
+    query = W.run_to_end(W.window_min_ozone(I.ingest_pollution(lines)),
+                         W.KeyedUpsert(f"{out}/table", ["latitude", "longitude", "window_end"],
+                                       F.floor(F.col("window_end") / 3600).cast("bigint")),
+                         f"{out}/_checkpoint", interval="1 second")
+    try:
+        assert query.isActive
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(W.table_rows(spark, f"{out}/table", W.ROLLING_MIN_DDL), sf001, Q.POLLUTION_WINDOW_MIN)
