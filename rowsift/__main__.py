@@ -2,7 +2,8 @@
 
     python -m rowsift JOB DATA_DIR [--out PATH] [--format parquet|csv|json] [--show N]
 
-With ``--out`` the result is written there; otherwise the first rows are
+With ``--out`` the result is written to that new folder (an existing one is
+refused, never replaced); otherwise the first rows are
 printed. Session settings come from spark-submit or spark-defaults.
 """
 
@@ -30,7 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = configure(SparkSession.builder.appName(f"rowsift {args.job}").getOrCreate())
     result = jobs[args.job](spark, args.data_dir)
     if args.out:
-        writer = result.write.mode("overwrite").format(args.format)
+        writer = result.write.mode("errorifexists").format(args.format)
         if args.format == "csv":
             writer = writer.option("header", "true")
         writer.save(args.out)

@@ -1,6 +1,7 @@
 """Text sinks: ordered comma-separated record files.
 
-No header, no quoting; an existing output folder is replaced.
+No header, no quoting. Output goes into a new folder: an existing folder is
+never deleted or replaced, so pass a fresh path for every run.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ def write_ordered_text(df: DataFrame, path: str, order: Sequence[ColumnLike],
         out = df.repartition(1).sortWithinPartitions(*order)
     else:
         out = df.orderBy(*order)
-    out.select(line).write.mode("overwrite").text(path)
+    out.select(line).write.mode("errorifexists").text(path)
 
 
 def write_single_text(df: DataFrame, path: str, order: Sequence[ColumnLike],
