@@ -55,7 +55,8 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, ddl: str,
     """A stored table read as a file stream.
 
     The file source watches a folder, so the stream reads the data folder and
-    keeps only this table's file name.
+    keeps only this table's file name. ``max_files_per_trigger`` bounds the
+    size of a micro-batch when the table arrives as many files.
     """
     reader = (spark.readStream.schema(ddl)
               .option("pathGlobFilter", f"{table}.parquet"))

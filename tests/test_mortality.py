@@ -2,7 +2,6 @@ import pytest
 
 from rowsift.plans import mortality as M
 from rowsift.plans import mortality_sql as S
-from rowsift.sources import ingest as I
 from rowsift.sources.lines import LINE_TABLE_DDL
 from compare import assert_same_rows
 
