@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
 _UNBOUNDED_TO_PREVIOUS = (Window.unboundedPreceding, -1)
 
@@ -85,51 +85,91 @@ def sessions(df: DataFrame, group: Sequence[str], time: str, gap: int) -> DataFr
 
 
 def exponential_average(df: DataFrame, group: str, order: Sequence[str], value: str, alpha: float,
-                        time: str, chunk_seconds: int = 86400, alias: str = "ema") -> DataFrame:
+                        alias: str = "ema") -> DataFrame:
     """Per group, in ``order``: ema_1 = v_1, ema_i = alpha*v_i + (1-alpha)*ema_(i-1).
 
-    A NaN makes its own and every later value NaN. ``order`` must start with
-    ``time``; rows are chunked by ``time`` so a chunk holds a bounded span.
+    A NaN makes its own and every later value NaN. ``order`` must make rows
+    distinct within a group.
 
-    Inside a chunk the recurrence runs from 0 (pandas ``ewm``, vectorised);
-    a per-group pass over one summary row per chunk gives each chunk the
-    average it starts from, and ema = local + (1-alpha)^k * start.
+    A parallel prefix scan with bounded memory, whatever the skew:
+
+    1. a range-partitioned sort by (group, order) gives every task one
+       contiguous slice of the global order; a hot group spans many tasks;
+    2. each task streams its slice in Arrow batches and runs the recurrence
+       from 0 for each group segment it holds (state carried across batches),
+       numbering the rows k = 1, 2, ...;
+    3. one summary row per (task, group) segment -- last value, length, first
+       input -- is scanned in task order per group to give each segment the
+       average it starts from;
+    4. ema = local + (1-alpha)^k * start.
+
+    The local pass is checkpointed to the session's checkpoint folder, so the
+    sort and the Python step run once although two steps read their output.
     """
     decay = 1.0 - alpha
-    cols = [c for c in df.columns]
-    rows = df.withColumn("__chunk", F.floor(F.col(time) / F.lit(chunk_seconds)).cast("bigint"))
-    schema = StructType(list(rows.schema.fields) + [StructField("__local", DoubleType()),
-                                                     StructField("__k", LongType())])
+    cols = list(df.columns)
     order = list(order)
-
-    def local(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
-        v = pdf[value].astype("float64").to_numpy()
-        seeded = pd.Series(np.concatenate([[0.0], v]))
-        out = seeded.ewm(alpha=alpha, adjust=False).mean().to_numpy()[1:]
-        nan_at = np.flatnonzero(np.isnan(v))
-        if nan_at.size:
-            out[nan_at[0]:] = np.nan
-        pdf["__local"] = out
-        pdf["__k"] = np.arange(1, len(pdf) + 1, dtype="int64")
-        return pdf
-
-    locals_ = rows.groupBy(group, "__chunk").applyInPandas(local, schema)
-    first = F.min_by(F.col(value).cast("double"), F.struct(*order))
-    summary = locals_.groupBy(group, "__chunk").agg(
+    parts = df.sparkSession.sparkContext.defaultParallelism
+    shuffle = df.sparkSession.conf.get("spark.sql.shuffle.partitions", None)
+    n = max(parts, int(shuffle)) if shuffle and shuffle.isdigit() else parts
+    ranged = df.repartitionByRange(n, group, *order).sortWithinPartitions(group, *order) \
+        .withColumn("__pid", F.spark_partition_id())
+    # Arrow turns a pandas NaN into a SQL null, so NaN travels as a flag.
+    schema = StructType(list(ranged.schema.fields) + [StructField("__local", DoubleType()),
+                                                      StructField("__local_nan", BooleanType()),
+                                                      StructField("__k", LongType())])
+
+    def local(batches):
+        current, state, k = None, 0.0, 0
+        for pdf in batches:
+            g = pdf[group].to_numpy()
+            v = pdf[value].astype("float64").to_numpy()
+            out = np.empty(len(pdf))
+            ks = np.empty(len(pdf), dtype="int64")
+            starts = np.flatnonzero(np.r_[True, g[1:] != g[:-1]]) if len(pdf) else np.array([], dtype=int)
+            bounds = list(starts) + [len(pdf)]
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                if g[a] != current:
+                    current, state, k = g[a], 0.0, 0
+                seg = v[a:b]
+                seeded = pd.Series(np.concatenate([[0.0 if np.isnan(state) else state], seg]))
+                vals = seeded.ewm(alpha=alpha, adjust=False).mean().to_numpy()[1:]
+                nan_at = np.flatnonzero(np.isnan(seg))
+                if np.isnan(state):
+                    vals[:] = np.nan
+                elif nan_at.size:
+                    vals[nan_at[0]:] = np.nan
+                out[a:b] = vals
+                ks[a:b] = np.arange(k + 1, k + 1 + (b - a))
+                state, k = vals[-1], k + (b - a)
+            pdf["__local"] = out
+            pdf["__local_nan"] = np.isnan(out)
+            pdf["__k"] = ks
+            yield pdf
+
+    nan = F.lit(float("nan"))
+    locals_ = ranged.mapInPandas(local, schema)
+    locals_ = locals_.withColumn("__local", F.when(F.col("__local_nan"), nan).otherwise(F.col("__local"))) \
+        .drop("__local_nan").checkpoint()
+    first = F.min_by(F.col(value).cast("double"), F.col("__k"))
+    summary = locals_.groupBy(group, "__pid").agg(
         F.max_by("__local", "__k").alias("__last"), F.max("__k").alias("__len"), first.alias("__first"))
 
     def carry(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("__chunk").reset_index(drop=True)
-        start = float(pdf["__first"].iloc[0])
+        pdf = pdf.sort_values("__pid").reset_index(drop=True)
+        first_value = pdf["__first"].iloc[0]
+        start = float("nan") if first_value is None or pd.isna(first_value) else float(first_value)
         starts = np.empty(len(pdf))
-        for i, (last, n) in enumerate(zip(pdf["__last"].to_numpy(), pdf["__len"].to_numpy())):
+        for i, (last, length) in enumerate(zip(pdf["__last"].to_numpy(), pdf["__len"].to_numpy())):
             starts[i] = start
-            start = last + decay ** int(n) * start
-        return pd.DataFrame({group: pdf[group], "__chunk": pdf["__chunk"], "__start": starts})
+            start = last + decay ** int(length) * start
+        return pd.DataFrame({group: pdf[group], "__pid": pdf["__pid"], "__start": starts,
+                             "__start_nan": np.isnan(starts)})
 
-    carry_schema = f"{group} {rows.schema[group].dataType.simpleString()}, __chunk long, __start double"
+    carry_schema = (f"{group} {df.schema[group].dataType.simpleString()}, __pid int, "
+                    "__start double, __start_nan boolean")
     starts = summary.groupBy(group).applyInPandas(carry, carry_schema)
-    joined = locals_.join(starts, [group, "__chunk"])
+    starts = starts.withColumn("__start", F.when(F.col("__start_nan"), nan).otherwise(F.col("__start")))
+    joined = locals_.join(starts, [group, "__pid"])
     ema: Column = F.col("__local") + F.pow(F.lit(decay), F.col("__k")) * F.col("__start")
     return joined.select(*cols, ema.alias(alias))

@@ -161,7 +161,7 @@ def sensor_ema_voltage(spark: SparkSession, data_dir: str, alpha: float = 0.1) -
         "source_file", "line_no", "station_id", "epoch_s", "sequence_number", "primary_buffer_voltage")
     ema = scans.exponential_average(
         r, "station_id", ["epoch_s", "sequence_number", "source_file", "line_no"],
-        "primary_buffer_voltage", alpha, time="epoch_s", alias="ema_voltage")
+        "primary_buffer_voltage", alpha, alias="ema_voltage")
     return ema.select("source_file", "line_no", "station_id", "epoch_s", "ema_voltage")
 
 

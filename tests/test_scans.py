@@ -60,3 +60,29 @@ def test_prior_max_across_chunks(spark):
     for i, v in enumerate(vals):
         assert got[i + 1] == best
         best = v if best is None else max(best, v)
+
+
+def _brute_ema(rows, alpha):
+    out, prev, ema = {}, None, None
+    for g, t, v in sorted(rows):
+        if g != prev:
+            ema, prev = v, g
+        else:
+            ema = alpha * v + (1 - alpha) * ema
+        out[(g, t)] = ema
+    return out
+
+
+def test_exponential_average_hot_group_and_nan(spark):
+    # made up for the test: one group holds almost all rows and spans every
+    # task; group 2 has a NaN in the middle; group 3 has a single row
+    random.seed(2)
+    rows = [(1, t, random.uniform(3.0, 4.0)) for t in range(20000)]
+    rows += [(2, t, float("nan") if t == 5 else float(t)) for t in range(10)] + [(3, 0, 7.0)]
+    df = spark.createDataFrame(rows, "g int, t int, v double").repartition(3)
+    got = {(r.g, r.t): r.ema for r in scans.exponential_average(df, "g", ["t"], "v", 0.1).collect()}
+    want = _brute_ema(rows, 0.1)
+    assert got.keys() == want.keys()
+    for k, w in want.items():
+        g = got[k]
+        assert (g != g and w != w) or abs(g - w) <= 1e-9 * max(1.0, abs(w)), (k, g, w)
