@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
+from rowsift.session import materialize
+
 _UNBOUNDED_TO_PREVIOUS = (Window.unboundedPreceding, -1)
 
 
@@ -103,8 +105,8 @@ def exponential_average(df: DataFrame, group: str, order: Sequence[str], value:
        average it starts from;
     4. ema = local + (1-alpha)^k * start.
 
-    The local pass is checkpointed to the session's checkpoint folder, so the
-    sort and the Python step run once although two steps read their output.
+    The local pass is materialised once in the session's checkpoint folder,
+    so the sort and the Python step run once although two steps read it.
     """
     decay = 1.0 - alpha
     cols = list(df.columns)
@@ -150,7 +152,8 @@ def exponential_average(df: DataFrame, group: str, order: Sequence[str], value:
     nan = F.lit(float("nan"))
     locals_ = ranged.mapInPandas(local, schema)
     locals_ = locals_.withColumn("__local", F.when(F.col("__local_nan"), nan).otherwise(F.col("__local"))) \
-        .drop("__local_nan").checkpoint()
+        .drop("__local_nan")
+    locals_ = materialize(locals_)
     first = F.min_by(F.col(value).cast("double"), F.col("__k"))
     summary = locals_.groupBy(group, "__pid").agg(
         F.max_by("__local", "__k").alias("__last"), F.max("__k").alias("__len"), first.alias("__first"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job session should carry; applied by ``configure`` only where unset.
 RECOMMENDED_CONF = {
@@ -48,3 +49,18 @@ def shared_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/rowsift/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared folder, computing it only once.
+
+    A reliable checkpoint writes its data by running the plan again, so the
+    rows are cached for the duration of the checkpoint and released after;
+    the returned DataFrame reads the checkpoint files and has no lineage.
+    """
+    shared_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

@@ -14,20 +14,23 @@ from pyspark.sql import functions as F
 ColumnLike = Column | str
 
 
+def ordered(df: DataFrame, order: Sequence[ColumnLike], single_file: bool = False) -> DataFrame:
+    """``df`` sorted by ``order``: a distributed range-partitioned sort, or
+    with ``single_file`` one task (only for results of bounded size)."""
+    if single_file:
+        return df.repartition(1).sortWithinPartitions(*order)
+    return df.orderBy(*order)
+
+
 def write_ordered_text(df: DataFrame, path: str, order: Sequence[ColumnLike],
                        line: str = "line", single_file: bool = False) -> None:
     """Write ``df[line]`` sorted by ``order`` as text part files.
 
-    The default is a distributed range-partitioned sort: part file k holds
-    the k-th key range, so the order of the part names is the row order.
-    ``single_file`` sends every row through one task; use it only for
-    results of bounded size.
+    Part file k holds the k-th key range of a range-partitioned sort, so the
+    order of the part names is the row order; ``single_file`` sends every
+    row through one task (only for results of bounded size).
     """
-    if single_file:
-        out = df.repartition(1).sortWithinPartitions(*order)
-    else:
-        out = df.orderBy(*order)
-    out.select(line).write.mode("errorifexists").text(path)
+    ordered(df, order, single_file).select(line).write.mode("errorifexists").text(path)
 
 
 def write_single_text(df: DataFrame, path: str, order: Sequence[ColumnLike],
