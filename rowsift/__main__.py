@@ -3,8 +3,8 @@
     python -m rowsift JOB DATA_DIR [--out PATH] [--format parquet|csv|json] [--show N]
 
 With ``--out`` the result is written to that new folder (an existing one is
-refused, never replaced); otherwise the first rows are
-printed. Session settings come from spark-submit or spark-defaults.
+refused, never replaced); otherwise the first rows are printed. Session
+settings come from spark-submit or spark-defaults.
 """
 
 from __future__ import annotations
