@@ -94,3 +94,15 @@ def test_upsert_is_idempotent(spark, tiny, tmp_path):
     N.merge_by_id(spark, records.filter(cut), table2)
     batched = sorted(map(tuple, N.merge_by_id(spark, records.filter(~cut), table2).collect()))
     assert batched == once and len(files) >= 1
+
+
+@pytest.mark.parametrize("name", ["Deri", "Mary"])
+def test_export_writes_exactly_one_file(spark, sf001, tmp_path, name):
+    import os
+
+    out = str(tmp_path / "export")
+    rows = N.names_share_export(spark, sf001, name=name, output_dir=out).collect()
+    parts = [f for f in os.listdir(out) if f.startswith("part-")]
+    assert len(parts) == 1
+    with open(os.path.join(out, parts[0])) as f:
+        assert [line.rstrip("\n") for line in f] == [r.line for r in rows]
