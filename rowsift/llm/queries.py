@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsift.llm import exact_dedup, packing, token_files
+from rowsift.llm import exact_dedup, language_id, near_dedup, packing, token_files
 from rowsift.llm.word_encoder import tokenizer_file
 from rowsift.session import work_path
 
@@ -30,3 +30,17 @@ def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                                   tokenizer_file("byte_bpe_50k.json"))
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document; a fifth of them is never learned from."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    models = language_id.fit_language_models(docs.filter(~held_out))
+    return language_id.predict_language(docs, models).withColumn("held_out", held_out) \
+        .select("doc_id", "held_out", "lang_pred", "score", "accepted")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document: its group of near copies, and whether it is the one that stays."""
+    return near_dedup.near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
