@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsift.llm import exact_dedup, language_id, near_dedup, packing, token_files
+from rowsift.llm import exact_dedup, language_id, mixing, near_dedup, packing, token_files
 from rowsift.llm.word_encoder import tokenizer_file
 from rowsift.session import work_path
 
@@ -44,3 +44,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document: its group of near copies, and whether it is the one that stays."""
     return near_dedup.near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document: the probability that its source, language and topic give it, and its draw."""
+    return mixing.mix_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))
