@@ -54,32 +54,35 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     own = rows.join(texts.select(F.col("one.row").alias("row")), "row")
     waiting = own.select(F.explode("sketches").alias("sketch"), F.col("row").alias("member"))
     shared = waiting.groupBy("sketch").agg(F.min("member").alias("centre"), F.count("*").alias("n")).filter("n > 1")
-    centres, most, links = shared.select("sketch", "centre"), 1, None
+    centres, most, links, labels, candidates = shared.select("sketch", "centre"), 1, None, None, None
     while True:
         # In each sketch, the first texts are compared with all later ones. Those
-        # unlike them go on among themselves, with more texts in the first place,
-        # so that few turns settle sketches of many different texts.
+        # unlike them, and not in their groups through other texts, go on among
+        # themselves with more texts in the first place, so few turns are needed.
         met_path, checked_path = work_path(spark, "met"), work_path(spark, "checked")
         waiting.join(centres, "sketch").filter("member > centre").write.parquet(met_path)
         met = spark.read.parquet(met_path)
         if met.isEmpty():
             break
         pairs = met.select("centre", "member").distinct()
-        _align(pairs, _texts_of(pairs, own, docs), similarity).write.parquet(checked_path)
+        candidates = candidates or _texts_of(pairs, own, docs)  # later pairs are among these texts
+        _align(pairs, candidates, similarity).write.parquet(checked_path)
         checked = spark.read.parquet(checked_path)
         alike = checked.filter("alike").select(F.col("centre").alias("a"), F.col("member").alias("b"))
         links = alike if links is None else links.unionByName(alike)
-        waiting = met.join(checked, ["centre", "member"]).groupBy("sketch", "member") \
-            .agg(F.bool_or("alike").alias("settled"), F.count("*").alias("n")) \
-            .filter(f"not settled and n = {most}").select("sketch", "member")
+        labels = component_labels(links)
+        apart = met.join(checked.filter("not alike"), ["centre", "member"]) \
+            .join(labels.toDF("member", "own_group"), "member", "left") \
+            .join(labels.toDF("centre", "group"), "centre", "left") \
+            .filter(F.coalesce("own_group", "member") != F.coalesce("group", "centre"))
+        waiting = apart.groupBy("sketch", "member").count().filter(F.col("count") == most).select("sketch", "member")
         most *= 4
         place = F.row_number().over(Window.partitionBy("sketch").orderBy("member"))
         centres = waiting.withColumn("place", place).filter(F.col("place") <= most) \
             .select("sketch", F.col("member").alias("centre"))
-    if links is None:
+    if labels is None:
         labelled = texts.withColumn("label", F.col("one.row"))
     else:
-        labels = component_labels(links)
         labelled = texts.join(labels, F.col("one.row") == F.col("node"), "left") \
             .withColumn("label", F.coalesce("label", "one.row"))
     groups = labelled.groupBy("label").agg(F.min("one").alias("first"), F.sum("copies").alias("group_size"))
