@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsift.llm import exact_dedup, language_id, mixing, near_dedup, packing, token_files
+from rowsift.llm import chat_format, exact_dedup, language_id, licence_scan, line_dedup, mixing, near_dedup, packing, token_files
 from rowsift.llm.word_encoder import tokenizer_file
 from rowsift.session import work_path
 
@@ -49,3 +49,18 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document: the probability that its source, language and topic give it, and its draw."""
     return mixing.mix_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every turn of every conversation with its repaired role and its part of the training text."""
+    return chat_format.repair_chats(spark.read.parquet(f"{data_dir}/conversations.parquet"))
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice in a document, with its place and how much of it is there."""
+    return licence_scan.scan_licences(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of a document that an earlier line repeats, up to one changed word."""
+    return line_dedup.repeated_lines(spark.read.parquet(f"{data_dir}/documents.parquet"))
