@@ -54,15 +54,15 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, ddl: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A stored table read as a file stream.
 
-    The file source watches a folder, so the stream reads the data folder and
-    keeps only this table's file name. ``max_files_per_trigger`` bounds the
-    size of a micro-batch when the table arrives as many files.
+    The table may be one file or a folder of part files: the path is a pattern that
+    only the table's own name matches, which lets the source watch either.
+    ``max_files_per_trigger`` bounds the size of a micro-batch when the table
+    arrives as many files.
     """
-    reader = (spark.readStream.schema(ddl)
-              .option("pathGlobFilter", f"{table}.parquet"))
+    reader = spark.readStream.schema(ddl)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir}/{table}.parque[t]")
 
 
 def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
