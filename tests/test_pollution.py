@@ -68,3 +68,12 @@ def test_station_groups_chain(spark):
     got = {(r.latitude, r.longitude): (r.group_latitude, r.group_longitude, r.group_size)
            for r in connected_components(spark, df, "latitude", "longitude", 0.001).collect()}
     assert got == _brute_groups(sorted(pts), 0.001)
+
+
+def test_a_station_without_a_coordinate_stays_alone(spark):
+    from rowsift.operators.components import connected_components
+
+    # Coordinates made up for the test: one is not a number, one lies near 0.
+    df = spark.createDataFrame([(float("nan"), 0.0), (0.0001, 0.0), (0.0009, 0.0)], "latitude double, longitude double")
+    sizes = sorted(r.group_size for r in connected_components(spark, df, "latitude", "longitude", 0.001).collect())
+    assert sizes == [1, 2, 2]
