@@ -94,3 +94,17 @@ def test_interval_trigger_keeps_running_until_stopped(spark, sf001, tmp_path):
     finally:
         query.stop()
     assert_same_rows(W.table_rows(spark, f"{out}/table", W.ROLLING_MIN_DDL), sf001, Q.POLLUTION_WINDOW_MIN)
+
+
+def test_a_stream_reads_a_table_of_part_files(spark, tmp_path):
+    from rowsift.sources.lines import stream_table
+
+    rows = spark.range(300).selectExpr("cast(id as string) line")
+    rows.repartition(3).write.parquet(str(tmp_path / "feed.parquet"))
+    rows.limit(5).write.parquet(str(tmp_path / "other_feed.parquet"))
+    seen = []
+    stream = stream_table(spark, str(tmp_path), "feed", "line string", max_files_per_trigger=1)
+    query = stream.writeStream.foreachBatch(lambda batch, _: seen.append(batch.count())) \
+        .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start()
+    query.awaitTermination(60)
+    assert sum(seen) == 300 and len([n for n in seen if n]) == 3
