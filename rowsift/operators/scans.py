@@ -134,13 +134,13 @@ def exponential_average(df: DataFrame, group: str, order: Sequence[str], value:
                 if g[a] != current:
                     current, state, k = g[a], 0.0, 0
                 seg = v[a:b]
-                seeded = pd.Series(np.concatenate([[0.0 if np.isnan(state) else state], seg]))
-                vals = seeded.ewm(alpha=alpha, adjust=False).mean().to_numpy()[1:]
-                nan_at = np.flatnonzero(np.isnan(seg))
-                if np.isnan(state):
-                    vals[:] = np.nan
-                elif nan_at.size:
-                    vals[nan_at[0]:] = np.nan
+                seeded = np.concatenate([[state], seg])
+                finite = np.isfinite(seeded)
+                vals = pd.Series(np.where(finite, seeded, 0.0)).ewm(alpha=alpha, adjust=False).mean().to_numpy()[1:]
+                # An infinite value or NaN outlasts all finite ones; both infinities make NaN.
+                with np.errstate(invalid="ignore"):
+                    lasting = np.cumsum(np.where(finite, 0.0, seeded))[1:]
+                vals = np.where(np.isfinite(lasting), vals, lasting)
                 out[a:b] = vals
                 ks[a:b] = np.arange(k + 1, k + 1 + (b - a))
                 state, k = vals[-1], k + (b - a)
@@ -165,7 +165,7 @@ def exponential_average(df: DataFrame, group: str, order: Sequence[str], value:
         starts = np.empty(len(pdf))
         for i, (last, length) in enumerate(zip(pdf["__last"].to_numpy(), pdf["__len"].to_numpy())):
             starts[i] = start
-            start = last + decay ** int(length) * start
+            start = last + (decay ** int(length) * start if np.isfinite(start) else start)
         return pd.DataFrame({group: pdf[group], "__pid": pdf["__pid"], "__start": starts,
                              "__start_nan": np.isnan(starts)})
 
@@ -174,5 +174,7 @@ def exponential_average(df: DataFrame, group: str, order: Sequence[str], value:
     starts = summary.groupBy(group).applyInPandas(carry, carry_schema)
     starts = starts.withColumn("__start", F.when(F.col("__start_nan"), nan).otherwise(F.col("__start")))
     joined = locals_.join(starts, [group, "__pid"])
-    ema: Column = F.col("__local") + F.pow(F.lit(decay), F.col("__k")) * F.col("__start")
+    lasting = F.isnan("__start") | (F.abs("__start") == F.lit(float("inf")))
+    ema: Column = F.col("__local") + F.when(lasting, F.col("__start")).otherwise(
+        F.pow(F.lit(decay), F.col("__k")) * F.col("__start"))
     return joined.select(*cols, ema.alias(alias))

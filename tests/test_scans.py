@@ -86,3 +86,14 @@ def test_exponential_average_hot_group_and_nan(spark):
     for k, w in want.items():
         g = got[k]
         assert (g != g and w != w) or abs(g - w) <= 1e-9 * max(1.0, abs(w)), (k, g, w)
+
+
+def test_exponential_average_of_infinite_values(spark):
+    # made up for the test: infinities of both signs, one followed by over 10,000 rows
+    inf = float("inf")
+    rows = [(1, t, {1: inf}.get(t, 3.0)) for t in range(12000)]
+    rows += [(2, t, v) for t, v in enumerate([3.0, -inf, 3.0, inf, 3.0])] + [(3, 0, inf), (3, 1, 1.0)]
+    df = spark.createDataFrame(rows, "g int, t int, v double").repartition(3)
+    got = {(r.g, r.t): r.ema for r in scans.exponential_average(df, "g", ["t"], "v", 0.1).collect()}
+    want = _brute_ema(rows, 0.1)
+    assert {k: str(v) for k, v in got.items()} == {k: str(v) for k, v in want.items()}

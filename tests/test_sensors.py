@@ -60,7 +60,7 @@ def test_merge_single_file(spark, tiny, tmp_path):
 
 
 def test_float_text_is_plain_and_shortest(spark):
-    vals = [98.126, 1.0, 1e7, 1e-4, 2147483648.0, -0.5, 3.9, 123456789.0, 0.001]
+    vals = [98.126, 1.0, 1e7, 1e-4, 2147483648.0, -0.5, 3.9, 123456789.0, 0.001, 3.4e38, -1.5e38, 1.25e-30]
     df = spark.createDataFrame([(v,) for v in vals], "x float")
     from rowsift.functions.numbers import float_text
     got = [r[0] for r in df.select(float_text(F.col("x"))).collect()]
