@@ -77,3 +77,22 @@ def test_a_station_without_a_coordinate_stays_alone(spark):
     df = spark.createDataFrame([(float("nan"), 0.0), (0.0001, 0.0), (0.0009, 0.0)], "latitude double, longitude double")
     sizes = sorted(r.group_size for r in connected_components(spark, df, "latitude", "longitude", 0.001).collect())
     assert sizes == [1, 2, 2]
+
+
+def test_merge_keeps_unusual_time_texts(spark, tmp_path):
+    # Time texts made up for the test, with line breaks other than a line feed.
+    times = ["2023-08-01 00:00:00\r", "a\u2028b", "a\rb"]
+    rows = [("made-up.csv", i + 1, f"1,2,3,4,5,1e300,45.1,{t}") for i, t in enumerate(times)]
+    spark.createDataFrame(rows, "source_file string, line_no bigint, line string") \
+        .write.parquet(str(tmp_path / "pollution_lines.parquet"))
+    merged = P.pollution_merge(spark, str(tmp_path)).collect()
+    assert [r.ts_text for r in merged] == sorted(times)
+    assert all(r.longitude == 1e300 for r in merged)
+
+
+def test_a_long_chain_is_one_component(spark):
+    from rowsift.operators.graph import component_labels
+
+    links = spark.range(3000).selectExpr("id a", "id + 1 b").unionByName(spark.sql("select 9000L a, 9000L b"))
+    nodes = component_labels(links).collect()
+    assert len(nodes) == 3002 and {(r.label, r.node == 9000) for r in nodes} == {(0, False), (9000, True)}
