@@ -39,6 +39,12 @@ def write_single_text(df: DataFrame, path: str, order: Sequence[ColumnLike],
     write_ordered_text(df, path, order, line=line, single_file=True)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path`` on any Hadoop file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` on any Hadoop file system ([] if absent)."""
     jvm = spark.sparkContext._jvm

@@ -96,6 +96,14 @@ def test_upsert_is_idempotent(spark, tiny, tmp_path):
     assert batched == once and len(files) >= 1
 
 
+def test_upsert_after_an_interrupted_one(spark, tiny, tmp_path):
+    table = tmp_path / "by_id"
+    records = I.birth_names(spark, tiny)
+    once = sorted(map(tuple, N.merge_by_id(spark, records, str(table)).collect()))
+    (table / "v000002").mkdir()  # as a merge leaves it that was stopped while writing
+    assert sorted(map(tuple, N.merge_by_id(spark, records, str(table)).collect())) == once
+
+
 @pytest.mark.parametrize("name", ["Deri", "Mary"])
 def test_export_writes_exactly_one_file(spark, sf001, tmp_path, name):
     import os
