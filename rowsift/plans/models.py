@@ -44,20 +44,20 @@ def deaths_manner_model(spark: SparkSession, data_dir: str, train_share: float =
     whether the record was used for training."""
     records = I.deaths(spark, data_dir).withColumn(
         "icd10_letter", F.substring("icd10_code", 1, 1)).withColumn(
-        "is_train", _in_training(F.concat_ws("#", "source_file", F.col("line_no").cast("string")), train_share))
+        "is_train", _in_training(F.col("id"), train_share))  # repeated lines stay together
     text = _TEXT_FEATURES + ["icd10_letter"]
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in text]
-    label = StringIndexer(inputCol="manner_label", outputCol="label", handleInvalid="keep")
+    indexer = StringIndexer(inputCols=[*text, "manner_label"], outputCols=[*(f"{c}_ix" for c in text), "label"],
+                            handleInvalid="keep")
     assembler = VectorAssembler(inputCols=_NUMERIC_FEATURES + [f"{c}_ix" for c in text],
                                 outputCol="features")
-    # Few features: let every split consider all of them.
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=64, seed=seed,
-                                    featureSubsetStrategy="all")
-    pipeline = Pipeline(stages=[*indexers, label, assembler, forest])
     data = records.withColumn("manner_label", F.col("manner_of_death").cast("string"))
-    model = pipeline.fit(data.filter("is_train"))
-    labels = model.stages[len(indexers)].labels
-    scored = model.transform(data)
+    categories = indexer.fit(data.filter("is_train"))
+    *features, labels = categories.labelsArray
+    # Every category needs a bin. Few features: let every split consider all of them.
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=max(64, *(len(f) + 1 for f in features)),
+                                    seed=seed, featureSubsetStrategy="all")
+    indexed = categories.transform(data)
+    scored = Pipeline(stages=[assembler, forest]).fit(indexed.filter("is_train")).transform(indexed)
     to_manner = F.element_at(F.array(*[F.lit(v) for v in labels]), F.col("prediction").cast("int") + 1)
     return scored.select("source_file", "line_no", "id", "manner_of_death",
                          to_manner.cast("int").alias("predicted_manner"), "is_train")
@@ -97,13 +97,15 @@ def pollution_ozone_forecast(spark: SparkSession, data_dir: str, train_share: fl
     and whether it was in the training period."""
     feats = ozone_features(spark, data_dir)
     inputs = ["now", "lag_5m", "lag_10m", "lag_1h", "hour_sin", "hour_cos"]
-    # A missing lag (series start, gap) counts as zero ozone.
-    complete = feats.na.fill(0.0, subset=["lag_5m", "lag_10m", "lag_1h"])
+    # A missing lag (series start, gap) counts as no change.
+    complete = feats.withColumns({c: F.coalesce(c, "now") for c in ["lag_5m", "lag_10m", "lag_1h"]})
     cut = feats.stat.approxQuantile("epoch", [train_share], 0.001)
     cutoff = cut[0] if cut else 0
     labelled = complete.withColumn("is_train", F.col("epoch") <= F.lit(cutoff))
     assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
-    train = assembler.transform(labelled.filter(F.col("is_train") & F.col("next_1h").isNotNull())) \
+    # What is learned from ends, with its target, before the later period begins.
+    learned = (F.col("epoch") <= F.lit(cutoff - 3600)) & F.col("next_1h").isNotNull()
+    train = assembler.transform(labelled.filter(learned)) \
         .withColumnRenamed("next_1h", "label")
     model = LinearRegression(regParam=0.01, elasticNetParam=0.0).fit(train)
     scored = model.transform(assembler.transform(labelled))

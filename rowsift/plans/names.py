@@ -171,7 +171,7 @@ def _name_year_sums(records: DataFrame) -> DataFrame:
 def names_peak_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per name: its year with the most births (earliest on ties) and totals."""
     yearly = _name_year_sums(I.birth_names(spark, data_dir))
-    best = F.max(F.struct(F.col("total_births"), (-F.col("year")).alias("neg_year"), F.col("year")))
+    best = F.max(F.struct(F.col("total_births"), (-F.col("year").cast("bigint")).alias("neg_year"), F.col("year")))
     return yearly.groupBy("name").agg(best.alias("__b"), F.sum("total_births").alias("total_births")) \
         .select("name", F.col("__b.year").alias("peak_year"),
                 F.col("__b.total_births").alias("peak_births"), "total_births")

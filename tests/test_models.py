@@ -3,6 +3,7 @@ import math
 from pyspark.sql import functions as F
 
 from rowsift.plans import models as M
+from death_records import death_line
 
 
 def _accuracy(scored):
@@ -23,16 +24,15 @@ def test_manner_model_on_the_tables(spark, sf001):
 
 def test_manner_model_learns_a_dependence(spark, tmp_path):
     # made-up records: transport (V) and fall (W) codes are accidents (1),
-    # X codes suicides (2), everything else natural (7)
+    # X codes suicides (2), everything else natural (7); marital status has 75 values
     import random
     random.seed(3)
-    base = "{id},1,0,2,1,{m},{sex},1,{age},0,43,23,11,0,4,M,4,2019,U,{manner},C,N,99,99,{code},238,70,0,24,1,1,1,0,0,1,1,100,6"
     rows = []
     for i in range(3000):
         letter = random.choice("VWXCIJK")
         manner = 1 if letter in "VW" else (2 if letter == "X" else 7)
-        line = base.format(id=i + 1, m=random.randint(1, 12), sex=random.choice("MF"),
-                           age=random.randint(1, 99), manner=manner, code=f"{letter}{random.randint(10, 99)}")
+        line = death_line(id=i + 1, month_of_death=random.randint(1, 12), sex=random.choice("MF"), age=random.randint(1, 99),
+                          manner_of_death=manner, marital_status=f"status {i % 75}", icd10_code=f"{letter}{random.randint(10, 99)}")
         rows.append(("made-up.csv", i + 1, line))
     spark.createDataFrame(rows, "source_file string, line_no bigint, line string") \
         .write.parquet(str(tmp_path / "death_lines.parquet"))

@@ -3,6 +3,7 @@ import pytest
 from rowsift.plans import mortality as M
 from rowsift.plans import mortality_sql as S
 from rowsift.sources.lines import LINE_TABLE_DDL
+from death_records import death_line
 from compare import assert_same_rows
 
 CASES = [
@@ -33,11 +34,9 @@ def test_matches_sql(spark, request, folder, fn, sql):
     assert_same_rows(fn(spark, data_dir), data_dir, sql)
 
 
-SAMPLE = "1,1,0,2,1,{month},{sex},1,{age},0,43,23,11,0,4,{marital},{day},2014,U,7,C,{autopsy},99,99,I64,238,70,0,24,1,1,1,0,0,1,1,100,6"
-
-
 def _line(month=1, sex="M", age=50, marital="M", day=1, autopsy="N"):
-    return SAMPLE.format(month=month, sex=sex, age=age, marital=marital, day=day, autopsy=autopsy)
+    return death_line(month_of_death=month, sex=sex, age_type=1, age=age, marital_status=marital,
+                      day_of_week_of_death=day, manner_of_death=7, autopsy=autopsy)
 
 
 def _deaths_dir(spark, tmp_path, lines):
