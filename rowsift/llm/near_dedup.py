@@ -54,7 +54,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     own = rows.join(texts.select(F.col("one.row").alias("row")), "row")
     waiting = own.select(F.explode("sketches").alias("sketch"), F.col("row").alias("member"))
     shared = waiting.groupBy("sketch").agg(F.min("member").alias("centre"), F.count("*").alias("n")).filter("n > 1")
-    centres, most, links, labels, candidates = shared.select("sketch", "centre"), 1, None, None, None
+    centres, most, labels, candidates = shared.select("sketch", "centre"), 1, None, None
     while True:
         # In each sketch, the first texts are compared with all later ones. Those
         # unlike them, and not in their groups through other texts, go on among
@@ -69,14 +69,16 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         _align(pairs, candidates, similarity).write.parquet(checked_path)
         checked = spark.read.parquet(checked_path)
         alike = checked.filter("alike").select(F.col("centre").alias("a"), F.col("member").alias("b"))
-        links = alike if links is None else links.unionByName(alike)
-        labels = component_labels(links)
+        if labels is None:
+            labels = component_labels(alike)
+        elif not alike.isEmpty():
+            labels = component_labels(labels.toDF("a", "b").unionByName(alike))
         apart = met.join(checked.filter("not alike"), ["centre", "member"]) \
             .join(labels.toDF("member", "own_group"), "member", "left") \
             .join(labels.toDF("centre", "group"), "centre", "left") \
             .filter(F.coalesce("own_group", "member") != F.coalesce("group", "centre"))
         waiting = apart.groupBy("sketch", "member").count().filter(F.col("count") == most).select("sketch", "member")
-        most *= 4
+        most *= 16
         place = F.row_number().over(Window.partitionBy("sketch").orderBy("member"))
         centres = waiting.withColumn("place", place).filter(F.col("place") <= most) \
             .select("sketch", F.col("member").alias("centre"))
