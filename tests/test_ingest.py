@@ -62,13 +62,13 @@ def test_pollution_cases(spark):
 
 
 def test_death_field_count(spark):
-    sample = death_line(sex="M", age_type=1, age=87)
+    sample = death_line(sex="M", age_type=1, age=87, icd10_code="C34")
     toks = sample.split(",")
     lines = [sample, ",".join(toks[:37]), ",".join(toks[:36]),
              ",".join(toks[:31] + ["x"] + toks[32:]), sample.replace(",M,1,87", ",Female,1,87")]
     got = {r.line_no: r for r in I.ingest_deaths(_lines(spark, lines)).collect()}
     assert sorted(got) == [1, 2, 5]
-    assert got[5].sex == "F" and got[1].icd10_code == "I64"
+    assert got[5].sex == "F" and got[1].icd10_code == "C34"
 
 
 @pytest.mark.parametrize("fn,sql", [
