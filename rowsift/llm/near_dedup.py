@@ -52,15 +52,15 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
      .select("text_key", "one", "copies").write.parquet(texts_path))
     texts = spark.read.parquet(texts_path)
     own = rows.join(texts.select(F.col("one.row").alias("row")), "row")
-    waiting = own.select(F.explode("sketches").alias("sketch"), F.col("row").alias("member"))
+    waiting = own.select(F.explode("sketches").alias("sketch"), F.struct(F.lit(0).cast("long").alias("first"), "row").alias("member"))
     shared = waiting.groupBy("sketch").agg(F.min("member").alias("centre"), F.count("*").alias("n")).filter("n > 1")
     centres, most, labels, candidates = shared.select("sketch", "centre"), 1, None, None
     while True:
-        # In each sketch, the first texts are compared with all later ones. Those
-        # unlike them, and not in their groups through other texts, go on among
-        # themselves with more texts in the first place, so few turns are needed.
+        # In each sketch, the first texts are compared with all later ones. The others
+        # go on among themselves, with more texts in the first place, so few turns are needed.
         met_path, checked_path = work_path(spark, "met"), work_path(spark, "checked")
-        waiting.join(centres, "sketch").filter("member > centre").write.parquet(met_path)
+        waiting.join(centres, "sketch").filter("member > centre") \
+            .select("sketch", F.col("centre.row").alias("centre"), F.col("member.row").alias("member")).write.parquet(met_path)
         met = spark.read.parquet(met_path)
         if met.isEmpty():
             break
@@ -68,16 +68,22 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         candidates = candidates or _texts_of(pairs, own, docs)  # later pairs are among these texts
         _align(pairs, candidates, similarity).write.parquet(checked_path)
         checked = spark.read.parquet(checked_path)
-        alike = checked.filter("alike").select(F.col("centre").alias("a"), F.col("member").alias("b"))
+        alike = checked.filter("ring = 0").select(F.col("centre").alias("a"), F.col("member").alias("b"))
         if labels is None:
             labels = component_labels(alike)
         elif not alike.isEmpty():
             labels = component_labels(labels.toDF("a", "b").unionByName(alike))
-        apart = met.join(checked.filter("not alike"), ["centre", "member"]) \
-            .join(labels.toDF("member", "own_group"), "member", "left") \
-            .join(labels.toDF("centre", "group"), "centre", "left") \
-            .filter(F.coalesce("own_group", "member") != F.coalesce("group", "centre"))
-        waiting = apart.groupBy("sketch", "member").count().filter(F.col("count") == most).select("sketch", "member")
+        waiting = _still_apart(met.join(checked, ["centre", "member"]), labels, most)
+        # First come texts with many links, as the original of many copies joins them at
+        # once; after that, texts of small groups, until one group is left in a sketch.
+        if most == 1:
+            first = alike.select(F.explode(F.array("a", "b")).alias("row")).groupBy("row").agg((-F.count("*")).alias("first"))
+        else:
+            first = labels.groupBy("label").agg(F.count("*").alias("first"))
+        waiting_path = work_path(spark, "waiting")
+        waiting.join(first, first.columns[0], "left").select("sketch", F.struct(
+            F.coalesce("first", F.lit(0).cast("long")).alias("first"), "row").alias("member")).write.parquet(waiting_path)
+        waiting = spark.read.parquet(waiting_path)
         most *= 16
         place = F.row_number().over(Window.partitionBy("sketch").orderBy("member"))
         centres = waiting.withColumn("place", place).filter(F.col("place") <= most) \
@@ -93,6 +99,30 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         "doc_id", F.col("first.doc_id").alias("group_id"), "group_size", (F.col("row") == F.col("first.row")).alias("kept"))
 
 
+def _still_apart(met: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """The texts of each sketch that may be like another one outside their group.
+
+    ``met`` has the ring around a centre in which each text lies. Unlikeness is a
+    metric, so texts can only be alike in the same ring or in neighbouring ones. A
+    text leaves once these hold, for one centre, no text of another group. Centres
+    have met all others, and fewer than ``most`` centres, so they leave too.
+    """
+    path = work_path(met.sparkSession, "rings")
+    ring = (F.shiftleft("centre", 2) + F.col("ring")).alias("ring")
+    met.groupBy("sketch", F.col("member").alias("row")).agg(F.collect_list(ring).alias("rings")) \
+        .filter(F.size("rings") == most).join(labels.toDF("row", "label"), "row", "left") \
+        .select("sketch", "row", "rings", F.coalesce("label", "row").alias("label")).write.parquet(path)
+    left = met.sparkSession.read.parquet(path)
+    held = left.select("sketch", "label", F.explode("rings").alias("ring")).groupBy("sketch", "ring") \
+        .agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    near = F.expr("filter(array(ring - 1, ring, ring + 1), r -> shiftright(r, 2) = shiftright(ring, 2))")
+    settled = held.select("sketch", F.explode(near).alias("ring"), "low", "high").groupBy("sketch", "ring") \
+        .agg(F.min("low").alias("low"), F.max("high").alias("high")).filter("low = high") \
+        .groupBy("sketch").agg(F.collect_list("ring").alias("settled"))
+    return left.join(settled, "sketch", "left") \
+        .filter(~F.coalesce(F.arrays_overlap("rings", "settled"), F.lit(False))).select("sketch", "row", "label")
+
+
 def shingles(text: str | None) -> np.ndarray:
     """Hashes of the labelled shingles of a text, in order; a shorter text is one shingle."""
     words = (text or "").lower().split()
@@ -166,24 +196,27 @@ def _texts_of(pairs: DataFrame, rows: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _align(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Adds to each pair of rows whether their texts are alike."""
+    """Adds to each pair of rows the ring around the centre in which the member lies:
+    0 if they are alike, 1 up to twice the unlikeness allowed, 2 beyond."""
+    wide = 2 * similarity - 1
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, of_last = None, None
         for batch in batches:
-            alike = []
+            rings = []
             centres = batch.column(0).to_pylist()
             for i, centre in enumerate(centres):
                 if centre != last:
                     last, of_last = centre, shingles(batch.column(2)[i].as_py())
-                alike.append(alignment_similarity(of_last, shingles(batch.column(3)[i].as_py()), similarity) >= similarity)
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(alike, pa.bool_())],
-                                  ["centre", "member", "alike"])
+                found = alignment_similarity(of_last, shingles(batch.column(3)[i].as_py()), wide)
+                rings.append(0 if found >= similarity else 1 if found >= wide - 1e-9 else 2)
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(rings, pa.int32())],
+                                  ["centre", "member", "ring"])
 
     members = pairs.join(texts.toDF("member", "member_text"), "member")
     return members.join(texts.toDF("centre", "centre_text"), "centre") \
         .select("centre", "member", "centre_text", "member_text") \
-        .mapInArrow(align, "centre long, member long, alike boolean")
+        .mapInArrow(align, "centre long, member long, ring int")
 
 
 def alignment_similarity(a: np.ndarray, b: np.ndarray, similarity: float = 0.8) -> float:

@@ -61,6 +61,22 @@ def test_near_duplicates(spark, odd_rows):
     assert near_dedup.near_duplicates(table(spark, [])).count() == 0
 
 
+def test_edited_copies_meet_through_their_original(spark):
+    draw = random.Random(3)
+    original = [f"w{i}" for i in range(200)]
+    texts = []
+    for i in range(120):
+        copy = original.copy()
+        for at in draw.sample(range(5, 195), 4):
+            copy[at] = f"x{i}"
+        texts.append(" ".join(copy))
+    texts.insert(60, " ".join(original))
+    prints = [near_dedup.shingles(t) for t in texts]
+    alike = sum(near_dedup.alignment_similarity(prints[60], p) >= 0.8 for p in prints)
+    rows = near_dedup.near_duplicates(table(spark, [(i, t, "en", "a") for i, t in enumerate(texts)])).collect()
+    assert alike > 100 and next(r.group_size for r in rows if r.doc_id == 60) >= alike
+
+
 def test_alignment_counts_shingles_in_order():
     a = near_dedup.shingles("a b c d e f g h i j")
     assert near_dedup.alignment_similarity(a, a) == 1
