@@ -8,9 +8,11 @@ order. Texts that share a sketch are aligned, and similar ones are linked.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -25,6 +27,9 @@ WORDS = 5
 #: Shingles in a sketch, and sketches of a text: texts of similarity 0.8 share one
 #: with a probability over 0.9999, texts of 0.4 with one below 0.1.
 KEPT, SKETCHES = 7, 48
+#: Texts of fewer shingles than the first are too short for this, and are met by those
+#: of up to the second: these have as sketches all that is left without a fifth of them.
+SHORT, MEETS_SHORT = 12, 14
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -145,8 +150,11 @@ def shingles(text: str | None) -> np.ndarray:
 
 def order_sketches(labelled: np.ndarray) -> np.ndarray:
     """The distinct sketches of a text, each one number."""
-    if len(labelled) <= KEPT:
-        return _fold(labelled[None, :])
+    found = []
+    if len(labelled) <= MEETS_SHORT:
+        found = [_fold(labelled[left]) for left in _parts(len(labelled))]
+        if len(labelled) < SHORT:
+            return np.unique(np.concatenate(found))
     chosen = np.empty((SKETCHES, KEPT), np.int64)
     for i in range(SKETCHES):
         mixed = (labelled ^ np.uint64(i * 0x632BE59BD9B4E019 % 2 ** 64)) * _MIX
@@ -154,7 +162,13 @@ def order_sketches(labelled: np.ndarray) -> np.ndarray:
         mixed *= np.uint64(0xD6E8FEB86659FD93)
         chosen[i] = np.argpartition(mixed, KEPT)[:KEPT]
     chosen.sort(axis=1)  # back to text order
-    return np.unique(_fold(labelled[chosen]) * np.uint64(2) + np.uint64(1))
+    return np.unique(np.concatenate([*found, _fold(labelled[chosen]) * np.uint64(2) + np.uint64(1)]))
+
+
+@functools.cache
+def _parts(n: int) -> list[np.ndarray]:
+    """The places that stay when up to a fifth of ``n`` are left out, in all ways."""
+    return [np.array(list(combinations(range(n), n - out)), np.int64) for out in range(n // 5 + 1)]
 
 
 def _fold(values: np.ndarray) -> np.ndarray:

@@ -77,6 +77,17 @@ def test_edited_copies_meet_through_their_original(spark):
     assert alike > 100 and next(r.group_size for r in rows if r.doc_id == 60) >= alike
 
 
+def test_short_texts_share_a_sketch_with_their_near_copies():
+    words = [f"w{i}" for i in range(30)]
+    for n in range(8, 16):
+        for longer in range(n + 1, 20):
+            for first in {0, longer - n}:
+                a, b = (near_dedup.shingles(" ".join(w)) for w in (words[first:first + n], words[:longer]))
+                if near_dedup.alignment_similarity(a, b) >= 0.8:
+                    assert np.intersect1d(near_dedup.order_sketches(a), near_dedup.order_sketches(b)).size, (n, longer)
+    assert near_dedup.order_sketches(near_dedup.shingles("")).size == 1
+
+
 def test_alignment_counts_shingles_in_order():
     a = near_dedup.shingles("a b c d e f g h i j")
     assert near_dedup.alignment_similarity(a, a) == 1
