@@ -52,7 +52,8 @@ def fit_language_models(labelled: DataFrame, rows_per_language: int = 2000) -> L
     Counting is distributed; n-grams of the chosen texts are gathered on the driver.
     """
     rows = labelled.filter("text is not null and lang is not null").select("text", "lang")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    different = rows.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    counts = {r["lang"]: r["count"] for r in different.groupBy("lang").count().collect()}
     if not counts:
         return LanguageModels([], [], [], [], np.zeros(0), np.zeros((0, 3)))
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, rows_per_language / n))))

@@ -146,6 +146,13 @@ def test_language_of_held_out_texts(spark):
     assert {r.lang_pred for r in language_id.predict_language(table(spark, new), nothing).collect()} == {"und"}
 
 
+def test_language_with_one_text_copied_many_times_is_learned(spark):
+    rows = [(i, prose(i, lang), lang, "a") for i in range(100) for lang in WORDS]
+    copies = table(spark, [(0, prose(0, "de"), "de", "a")]).withColumn("text", F.explode(F.array_repeat("text", 100_000)))
+    models = language_id.fit_language_models(table(spark, rows).unionByName(copies), rows_per_language=50)
+    assert models.languages == ["de", "en"]
+
+
 def test_mixture_meets_its_targets(spark):
     rows = [(i, prose(i, n=50), "en" if i % 3 else "de", "hot" if i % 10 else "rare") for i in range(2000)]
     targets = {"source": {"hot": 3.0, "rare": 1.0}, "lang": {"en": 1.0, "de": 1.0}}
