@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -193,6 +194,22 @@ def test_licence_notices(spark):
     assert rows[0].coverage == 7 / 8 and text[rows[1].start:rows[1].end] == "released under the MIT license"
 
 
+def test_licence_texts_and_headers():
+    index = licence_scan.NoticeIndex(licence_scan.NOTICES, 0.8)
+    for name, texts in licence_scan.NOTICES.items():
+        for text in texts:
+            assert [hit[:2] for hit in index.scan(f"Some words. {text} More words.", 0.8)] == [(name, 1.0)]
+
+
+def test_licence_notices_with_changed_words_are_tried():
+    index = licence_scan.NoticeIndex(licence_scan.NOTICES, 0.8)
+    notices = [(name, licence_scan._WORD.findall(texts[0])) for name, texts in licence_scan.NOTICES.items() if len(texts[0]) < 100]
+    for name, words in notices:
+        for changed in combinations(range(len(words)), min(2, len(words) // 5)):
+            text = " ".join("other" if i in changed else word for i, word in enumerate(words))
+            assert index.scan(text, 0.8), (name, text)
+
+
 def test_chats_are_repaired_alike_in_any_stretches(spark):
     # Conversations made up for the test, with turns that break the order of roles.
     turns = [(1, 0, "user", "a"), (1, 1, "user", "b"), (1, 2, "assistant", "c"), (2, 0, "assistant", "d"), (None, None, None, None)]
