@@ -34,7 +34,7 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def target_mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Draws documents so that sources, languages and topics have their target weights."""
-    return _keep(docs, mixing.mix_documents(docs).filter("sampled"))
+    return _keep(docs, mixing.mix_documents(docs, share=None).filter("sampled"))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

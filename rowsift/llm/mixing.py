@@ -32,10 +32,13 @@ def topic(text: Column, topics: dict[str, list[str]] = TOPICS) -> Column:
     return found.otherwise("prose")
 
 
-def mix_documents(docs: DataFrame, share: float = 0.3, evenness: float = 0.3,
+def mix_documents(docs: DataFrame, share: float | None = 0.3, evenness: float = 0.3,
                   targets: dict[str, dict[str, float]] | None = None, seed: int = 0) -> DataFrame:
     """Draws documents with about ``share`` of all tokens, in the target mixture.
 
+    Without a ``share``, as many are drawn as the targets allow: the cell that is
+    scarcest for its weight is drawn whole.
+
     ``targets`` gives weights for values of source, lang or topic (0 for others). For
     a column without targets, a value's weight is its share of tokens to the power
     1 - ``evenness``: 0 keeps the mixture, 1 makes all values equal. Returns a row
@@ -98,14 +101,18 @@ def _rake(cells: DataFrame, evenness: float, targets: dict[str, dict[str, float]
     return cells.select(*MARGINS, "tokens", "weight")
 
 
-def _probabilities(cells: DataFrame, share: float) -> DataFrame:
+def _probabilities(cells: DataFrame, share: float | None) -> DataFrame:
     """Adds the probability at which a cell's documents are drawn: in proportion to
-    weight / tokens, at most 1, and such that ``share`` of all tokens is expected."""
+    weight / tokens, at most 1, and such that ``share`` of all tokens is expected, or the most that keeps all weights."""
     order = Window.partitionBy().orderBy(F.desc("need"), *MARGINS)
     above = order.rowsBetween(Window.unboundedPreceding, -1)
     onward = order.rowsBetween(0, Window.unboundedFollowing)
+    if share is None:
+        wanted = F.min(F.col("tokens") / F.nullif(F.col("weight"), F.lit(0.0))).over(Window.partitionBy())
+    else:
+        wanted = share * F.sum("tokens").over(Window.partitionBy())
     # If all cells above a cell are drawn whole, the rest of the tokens is for it and those below.
-    factor = (share * F.sum("tokens").over(Window.partitionBy()) - F.coalesce(F.sum("tokens").over(above), F.lit(0))) \
+    factor = (wanted - F.coalesce(F.sum("tokens").over(above), F.lit(0))) \
         / F.nullif(F.sum("weight").over(onward), F.lit(0.0))
     sized = cells.withColumn("need", F.coalesce(F.col("weight") / F.nullif(F.col("tokens"), F.lit(0)), F.lit(0.0))) \
         .withColumn("factor", factor)

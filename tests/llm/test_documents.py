@@ -166,6 +166,14 @@ def test_mixture_meets_its_targets(spark):
     assert mixing.mix_documents(table(spark, [])).count() == 0
 
 
+def test_mixture_near_its_targets_keeps_nearly_all(spark):
+    rows = [(i, prose(i, n=50), "en", "a" if i % 2 else "b") for i in range(400)]
+    targets = {"source": {"a": 0.45, "b": 0.55}}
+    found = mixing.mix_documents(table(spark, rows), share=None, targets=targets).toPandas().groupby("source").probability.mean()
+    assert abs(found["b"] - 1) < 0.01 and abs(found["a"] - 45 / 55) < 0.01
+    assert mixing.mix_documents(table(spark, []), share=None).count() == 0
+
+
 def test_mixture_keeps_a_row_for_each_odd_row(spark, odd_rows):
     assert mixing.mix_documents(table(spark, odd_rows)).count() == len(odd_rows)
 
