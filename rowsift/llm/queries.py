@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsift.llm import chat_format, exact_dedup, language_id, licence_scan, line_dedup, mixing, near_dedup, packing, token_files
+from rowsift.llm import (byte_pairs, chat_format, exact_dedup, language_id, lexical_search, licence_scan, line_dedup, mixing,
+                         near_dedup, packing, token_files)
 from rowsift.llm.word_encoder import tokenizer_file
 from rowsift.session import work_path
 
@@ -64,3 +64,19 @@ def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of a document that an earlier line repeats, up to one changed word."""
     return line_dedup.repeated_lines(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item: the 50 documents that match its terms best."""
+    return lexical_search.rank_documents(spark.read.parquet(f"{data_dir}/documents.parquet"),
+                                         spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def byte_pair_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document: the number and digest of its byte-pair ids, and the digest of what they decode to."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    encoded = byte_pairs.encode_texts(spark.read.parquet(f"{data_dir}/documents.parquet"), ranks)
+    return byte_pairs.decode_ids(encoded, ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
