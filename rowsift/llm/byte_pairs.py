@@ -67,20 +67,20 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     at = columns.index("ids")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _shared_tokens(table.value)
+        tokens = np.array([*_shared_tokens(table.value), None])[:-1]
         for batch in batches:
-            texts = [b"".join(map(tokens.__getitem__, ids or ())) for ids in _lists(batch.column(at))]
+            texts = []
+            for first in range(0, len(batch), 64):
+                lists = batch.column(at).slice(first, 64)
+                found = tokens[lists.flatten().to_numpy()].tolist()
+                ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy()).tolist()
+                texts += [b"".join(found[start:end]) for start, end in zip([0, *ends], ends)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*columns, "decoded"])
 
     kept = encoded.select(*columns)
     return kept.mapInArrow(decode, kept.withColumn("decoded", F.lit(b"")).schema)
 
 
-def _lists(column: pa.ListArray) -> Iterator[list[int] | None]:
-    for first in range(0, len(column), 64):
-        yield from column.slice(first, 64).to_pylist()
-
-
 @functools.lru_cache(maxsize=1)
 def _shared_tokens(table: bytes) -> list[bytes]:
     found = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, table.splitlines())}
@@ -129,14 +129,20 @@ class Encoder:
 
     def _learn(self, parts: set[str]) -> None:
         words = self._words
-        matches = {part: self._matches(part) for part in parts}
-        new = list(set(chain.from_iterable(matches.values())).difference(words))
+        single, several = set(), []
+        for part in parts:
+            matches = self._matches(part)
+            if len(matches) == 1:
+                single.add(part)
+            else:
+                several.append((part, matches))
+        new = [*single, *set(chain.from_iterable(matches for _, matches in several)).difference(words, single)]
         units = [match.encode() for match in new]
         whole = {unit: self._ranks[unit].to_bytes(4, "little") for unit in units if unit in self._ranks}
         split = [unit for unit in units if unit not in whole]
         whole.update(zip(split, self.merge(split)))
         words.update(zip(new, map(whole.__getitem__, units)))
-        words.update((part, b"".join(map(words.__getitem__, found))) for part, found in matches.items() if len(found) != 1)
+        words.update((part, b"".join(map(words.__getitem__, matches))) for part, matches in several)
 
     def merge(self, units: list[bytes]) -> list[bytes]:
         """The packed ids of each unit; one queue serves all, as no pair reaches over a unit's end."""
