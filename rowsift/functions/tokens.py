@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 # An integer token: optional sign, ASCII digits. \z (not $) so that a token
 # ending in a carriage return does not pass.
 INT_TOKEN = r"^[+-]?[0-9]+\z"
+PLAIN_FLOAT = r"^(?:NaN|Infinity|[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\z"
 # Java's trim() strips every character at or below U+0020.
 _JAVA_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 # The only digit-free spellings the JVM float parsers accept.
@@ -61,6 +62,12 @@ def float64(token: Column) -> Column:
     return _jvm_floating(token, "double")
 
 
+def plain_float64(token: Column) -> Column:
+    """64-bit float or null: a decimal number with an optional exponent, or exactly NaN or
+    Infinity; no blanks, suffixes or hexadecimal digits."""
+    return F.when(token.rlike(PLAIN_FLOAT), token.try_cast("double"))
+
+
 def first_char(token: Column) -> Column:
     """The token's first character; an empty token is invalid (null)."""
     return F.when(F.length(token) > 0, F.substring(token, 1, 1))

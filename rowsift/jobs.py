@@ -6,12 +6,12 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowsift.plans import models, mortality, names, pollution, quality, sensors
+from rowsift.plans import models, mortality, name_profiles, names, pollution, quality, sensors
 from rowsift.streaming import feed, restart, windows
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [quality, names, mortality, sensors, pollution, models, windows, feed, restart]
+_MODULES = [quality, names, name_profiles, mortality, sensors, pollution, models, windows, feed, restart]
 _PREFIXES = ("ingest_", "names_", "deaths_", "sensor_", "pollution_")
 
 

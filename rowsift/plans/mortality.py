@@ -8,7 +8,7 @@ asks for ages in years (age_type 1, age not 999).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowsift.operators.aggregates import count_where, percentage, share_by
@@ -203,3 +203,33 @@ def deaths_approx_age_quartiles(spark: SparkSession, data_dir: str,
     est = _in_years(I.deaths(spark, data_dir)).groupBy("sex").agg(
         F.percentile_approx("age", list(quantiles), accuracy).alias("__v"))
     return est.select("sex", F.inline(F.arrays_zip(qs.alias("q"), F.col("__v").alias("age_q"))))
+
+
+def _years_of_age(records: DataFrame) -> DataFrame:
+    """Records with a known age, as ``years``: 0 for ages in months, days, hours or minutes."""
+    years = F.when(F.col("age_type") == 1, F.col("age")).when(F.col("age_type").isin(2, 4, 5, 6), 0)
+    return records.filter(F.col("age") != 999).withColumn("years", years).filter(F.col("years").isNotNull())
+
+
+def deaths_years_lost(spark: SparkSession, data_dir: str, limit: int = 75) -> DataFrame:
+    """Years of life lost before age ``limit`` per cause and sex, with their percentage of all."""
+    lost = F.greatest(F.lit(limit) - F.col("years"), F.lit(0)).cast("bigint")
+    groups = _years_of_age(I.deaths(spark, data_dir)).groupBy("cause_recode_39", "sex").agg(
+        F.count(F.lit(1)).alias("n_deaths"), F.count(F.when(F.col("years") < limit, 1)).alias("n_premature"),
+        F.sum(lost).alias("years_lost"))
+    everyone = F.sum("years_lost").over(Window.partitionBy())  # a row for each cause and sex
+    return groups.withColumn("pct", percentage(F.col("years_lost"), everyone))
+
+
+def deaths_life_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sex and age: the dead, those still alive before, their risk of dying and the years they have left.
+
+    The dead of each sex are taken as one group that is followed from birth to death.
+    """
+    by_age = _years_of_age(I.deaths(spark, data_dir)).filter(F.col("years") >= 0).groupBy("sex", F.col("years").alias("age")) \
+        .agg(F.count(F.lit(1)).alias("n_deaths"))
+    later = Window.partitionBy("sex").orderBy(F.desc("age"))
+    alive = F.sum("n_deaths").over(later)
+    lived = F.sum(F.col("n_deaths") * F.col("age")).over(later)
+    return by_age.select("sex", "age", "n_deaths", alive.alias("n_alive"), (F.col("n_deaths") / alive).alias("death_probability"),
+                         (lived / alive - F.col("age") + 0.5).alias("life_expectancy"))

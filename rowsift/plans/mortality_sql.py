@@ -86,3 +86,23 @@ DUPLICATE_DEATH_IDS = _R + f"""
 SELECT id, sum(n) AS n_lines, count(*) AS n_variants
 FROM (SELECT {_FIELDS}, count(*) AS n FROM deaths GROUP BY ALL)
 GROUP BY id HAVING sum(n) >= 2"""
+
+
+_KNOWN_AGE = _R + """
+, known AS (
+  SELECT sex, cause_recode_39, CASE WHEN age_type = 1 THEN age WHEN age_type IN (2, 4, 5, 6) THEN 0 END AS years
+  FROM deaths WHERE age <> 999)"""
+
+YEARS_LOST = _KNOWN_AGE + """
+SELECT cause_recode_39, sex, n_deaths, n_premature, years_lost,
+       100.0 * years_lost / nullif(sum(years_lost) OVER (), 0) AS pct
+FROM (SELECT cause_recode_39, sex, count(*) AS n_deaths, count(*) FILTER (WHERE years < 75) AS n_premature,
+             CAST(sum(greatest(75 - years, 0)) AS BIGINT) AS years_lost
+      FROM known WHERE years IS NOT NULL GROUP BY 1, 2)"""
+
+LIFE_TABLE = _KNOWN_AGE + """
+SELECT a.sex, a.years AS age, count(*) FILTER (WHERE b.years = a.years) AS n_deaths, count(*) AS n_alive,
+       count(*) FILTER (WHERE b.years = a.years) / count(*) AS death_probability,
+       0.5 + avg(b.years - a.years) AS life_expectancy
+FROM (SELECT DISTINCT sex, years FROM known WHERE years >= 0) a
+JOIN known b ON b.sex = a.sex AND b.years >= a.years GROUP BY 1, 2"""

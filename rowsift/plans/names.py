@@ -21,7 +21,9 @@ from rowsift.operators.ranking import best_per_group, top_k, top_k_per_group
 from rowsift.session import work_path
 from rowsift.sources import ingest as I
 from rowsift.sources.sinks import write_single_text
+from rowsift.sources.versions import next_version
 
+#: The girl's name whose history the name jobs follow unless told otherwise.
 DEFAULT_NAME = "Mary"
 DEFAULT_YEAR = 1946
 RECORD_COLUMNS = ["id", "name", "year", "gender", "state", "births"]
@@ -55,7 +57,16 @@ def female_by_year_of(records: DataFrame) -> DataFrame:
             .orderBy("year"))
 
 
-def share_by_year_of(records: DataFrame, name: str = DEFAULT_NAME) -> DataFrame:
+def followed_name(records: DataFrame, name: str | None = None) -> str:
+    """``name`` if given; else DEFAULT_NAME, or the most given girl's name where no girl has that one."""
+    if name is not None:
+        return name
+    births = _female(records).groupBy("name").agg(F.sum("births").alias("births"))
+    first = births.orderBy(F.desc(F.col("name") == DEFAULT_NAME), F.desc("births"), "name").first()
+    return first["name"] if first else DEFAULT_NAME
+
+
+def share_by_year_of(records: DataFrame, name: str) -> DataFrame:
     return share_by(_female(records), ["year"], F.col("name") == name,
                     weight=F.col("births")).orderBy("year")
 
@@ -88,9 +99,10 @@ def names_female_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return female_by_year_of(I.birth_names(spark, data_dir))
 
 
-def names_share_by_year(spark: SparkSession, data_dir: str, name: str = DEFAULT_NAME) -> DataFrame:
+def names_share_by_year(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """A female name's percentage of each year's female births, in year order."""
-    return share_by_year_of(I.birth_names(spark, data_dir), name)
+    records = I.birth_names(spark, data_dir)
+    return share_by_year_of(records, followed_name(records, name))
 
 
 def names_total_births(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,17 +216,18 @@ def names_distinct_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def names_share_by_state_year(spark: SparkSession, data_dir: str,
-                              name: str = DEFAULT_NAME) -> DataFrame:
+                              name: str | None = None) -> DataFrame:
     """A female name's percentage of female births per (state, year)."""
-    return share_by(_female(I.birth_names(spark, data_dir)), ["state", "year"],
-                    F.col("name") == name, weight=F.col("births"))
+    records = I.birth_names(spark, data_dir)
+    return share_by(_female(records), ["state", "year"],
+                    F.col("name") == followed_name(records, name), weight=F.col("births"))
 
 
-def names_rank_trajectory(spark: SparkSession, data_dir: str, name: str = DEFAULT_NAME) -> DataFrame:
+def names_rank_trajectory(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """A female name's rank per year (1 + names with strictly more births)."""
-    yearly = _female(I.birth_names(spark, data_dir)).groupBy("year", "name") \
-        .agg(F.sum("births").alias("total_births"))
-    target = yearly.filter(F.col("name") == name) \
+    records = I.birth_names(spark, data_dir)
+    yearly = _female(records).groupBy("year", "name").agg(F.sum("births").alias("total_births"))
+    target = yearly.filter(F.col("name") == followed_name(records, name)) \
         .select("year", F.col("total_births").alias("__mine"))
     # One row per year on the target side; AQE turns the join into a
     # broadcast at run time when that side is small, else it stays a
@@ -311,16 +324,19 @@ def merge_by_id(spark: SparkSession, records: DataFrame, table_dir: str) -> Data
                             table_dir, key=["id"], order=["source_file", "line_no"])
 
 
-def names_share_export(spark: SparkSession, data_dir: str, name: str = DEFAULT_NAME,
+def names_share_export(spark: SparkSession, data_dir: str, name: str | None = None,
                        output_dir: str | None = None) -> DataFrame:
     """Write a name's yearly female share as one ordered 'year,percent' text file.
 
-    Returns the file's lines read back: (line_no, year, line).
+    The file is a new version in ``output_dir`` and takes the place of an earlier one;
+    nothing follows the comma where a year has no share. Returns the file's lines read
+    back: (line_no, year, line).
     """
-    output_dir = output_dir or work_path(spark, "names_share_export")
-    shares = share_by_year_of(I.birth_names(spark, data_dir), name)
-    lines = shares.select("year", F.concat_ws(",", F.col("year").cast("string"),
-                                              double_text(F.col("pct"))).alias("line"))
+    output_dir = next_version(spark, output_dir or work_path(spark, "names_share_export"))
+    records = I.birth_names(spark, data_dir)
+    shares = share_by_year_of(records, followed_name(records, name))
+    lines = shares.select("year", F.concat(F.col("year").cast("string"), F.lit(","),
+                                           F.coalesce(double_text(F.col("pct")), F.lit(""))).alias("line"))
     write_single_text(lines, output_dir, order=["year"])
     back = spark.read.text(output_dir).select(F.col("value").alias("line"))
     back = back.withColumn("year", F.split(F.col("line"), ",").getItem(0).cast("int"))

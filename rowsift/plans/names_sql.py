@@ -1,11 +1,14 @@
 """Reference SQL (DuckDB dialect) for the birth-name jobs, over ``name_lines``.
 
 Test oracles only: each statement states what the job of the same name
-returns with default parameters ('Mary', 1946, k=10 or 5).
+returns with default parameters ('Mary' or else the most given girl's name, 1946, k=10 or 5).
 """
 
 from rowsift.sources.ingest_sql import BIRTH_NAME_RECORDS as _R
 
+_FOLLOWED = """(SELECT name FROM birth_names WHERE gender = 'F' GROUP BY name
+                ORDER BY name = 'Mary' DESC, sum(births) DESC, name LIMIT 1)"""
+
 RAREST_FEMALE_NAME = _R + """
 SELECT name, CAST(sum(births) AS BIGINT) AS total_births FROM birth_names
 WHERE gender = 'F' GROUP BY name ORDER BY total_births, name LIMIT 1"""
@@ -22,11 +25,11 @@ FEMALE_BIRTHS_BY_YEAR = _R + """
 SELECT year, CAST(sum(births) AS BIGINT) AS total_births FROM birth_names
 WHERE gender = 'F' GROUP BY year ORDER BY year"""
 
-NAME_SHARE_BY_YEAR = _R + """
-SELECT year, CAST(sum(births) FILTER (WHERE name = 'Mary') AS DOUBLE)
+NAME_SHARE_BY_YEAR = _R + f"""
+SELECT year, CAST(sum(births) FILTER (WHERE name = {_FOLLOWED}) AS DOUBLE)
              / nullif(sum(births), 0) * 100 AS pct
 FROM birth_names WHERE gender = 'F' GROUP BY year
-HAVING count(*) FILTER (WHERE name = 'Mary') > 0 ORDER BY year"""
+HAVING count(*) FILTER (WHERE name = {_FOLLOWED}) > 0 ORDER BY year"""
 
 TOTAL_BIRTHS = _R + """
 SELECT CAST(coalesce(sum(births), 0) AS BIGINT) AS total_births FROM birth_names"""
@@ -76,11 +79,11 @@ SELECT state, gender, name, total_births FROM (
         FROM birth_names WHERE gender IN ('F', 'M') GROUP BY state, gender, name))
 WHERE pos = 1"""
 
-NAME_SHARE_BY_STATE_YEAR = _R + """
-SELECT state, year, CAST(sum(births) FILTER (WHERE name = 'Mary') AS DOUBLE)
+NAME_SHARE_BY_STATE_YEAR = _R + f"""
+SELECT state, year, CAST(sum(births) FILTER (WHERE name = {_FOLLOWED}) AS DOUBLE)
                     / nullif(sum(births), 0) * 100 AS pct
 FROM birth_names WHERE gender = 'F' GROUP BY state, year
-HAVING count(*) FILTER (WHERE name = 'Mary') > 0"""
+HAVING count(*) FILTER (WHERE name = {_FOLLOWED}) > 0"""
 
 NAME_CASE_VARIANTS = _R + """
 SELECT norm_name, CAST(count(*) AS INTEGER) AS n_spellings, list_sort(list(name)) AS spellings,
@@ -93,13 +96,13 @@ DUPLICATE_NAME_LINES = _R + """
 SELECT id, name, year, gender, state, births, count(*) AS n_lines
 FROM birth_names GROUP BY id, name, year, gender, state, births HAVING count(*) >= 2"""
 
-NAME_RANK_TRAJECTORY = _R + """
+NAME_RANK_TRAJECTORY = _R + f"""
 , yearly AS (SELECT year, name, CAST(sum(births) AS BIGINT) AS total_births
                 FROM birth_names WHERE gender = 'F' GROUP BY year, name)
 SELECT t.year, 1 + count(*) FILTER (WHERE y.total_births > t.total_births) AS rank,
        t.total_births, count(*) AS n_names
 FROM yearly t JOIN yearly y ON y.year = t.year
-WHERE t.name = 'Mary' GROUP BY t.year, t.total_births"""
+WHERE t.name = {_FOLLOWED} GROUP BY t.year, t.total_births"""
 
 NAME_YEAR_OVER_YEAR = _R + """
 , yearly AS (SELECT name, year, CAST(sum(births) AS BIGINT) AS total_births
@@ -127,8 +130,27 @@ SELECT id, arg_max(name, (source_file, line_no)) AS name, arg_max(year, (source_
        arg_max(births, (source_file, line_no)) AS births
 FROM birth_names GROUP BY id"""
 
-NAME_SHARE_EXPORT = _R + """
-SELECT row_number() OVER (ORDER BY year) AS line_no, year, CAST(year AS VARCHAR) || ',' || CAST(pct AS VARCHAR) AS line
-FROM (SELECT year, CAST(sum(births) FILTER (WHERE name = 'Mary') AS DOUBLE) / nullif(sum(births), 0) * 100 AS pct
+NAME_SHARE_EXPORT = _R + f"""
+SELECT row_number() OVER (ORDER BY year) AS line_no, year, CAST(year AS VARCHAR) || ',' || coalesce(CAST(pct AS VARCHAR), '') AS line
+FROM (SELECT year, CAST(sum(births) FILTER (WHERE name = {_FOLLOWED}) AS DOUBLE) / nullif(sum(births), 0) * 100 AS pct
       FROM birth_names WHERE gender = 'F' GROUP BY year
-      HAVING count(*) FILTER (WHERE name = 'Mary') > 0)"""
+      HAVING count(*) FILTER (WHERE name = {_FOLLOWED}) > 0)"""
+
+
+STATE_SIMILARITY = _R + """
+, sums AS (SELECT state, name, gender, CAST(sum(births) AS DOUBLE) AS births FROM birth_names GROUP BY 1, 2, 3),
+norms AS (SELECT state, sqrt(sum(births * births)) AS norm FROM sums GROUP BY 1)
+SELECT a.state AS state_a, b.state AS state_b, count(y.name) AS n_common,
+       coalesce(sum(x.births * y.births), 0) / nullif(any_value(a.norm) * any_value(b.norm), 0) AS similarity
+FROM norms a JOIN norms b ON a.state < b.state JOIN sums x ON x.state = a.state
+LEFT JOIN sums y ON y.state = b.state AND y.name = x.name AND y.gender = x.gender
+GROUP BY 1, 2"""
+
+BIRTH_YEAR_PROFILE = _R + """
+, running AS (
+  SELECT name, gender, year, sum(sum(births)) OVER (PARTITION BY name, gender ORDER BY year) AS born,
+         sum(sum(births)) OVER (PARTITION BY name, gender) AS total
+  FROM birth_names WHERE births > 0 GROUP BY name, gender, year)
+SELECT name, gender, CAST(any_value(total) AS BIGINT) AS total_births, min(year) FILTER (WHERE 4 * born >= total) AS q1_year,
+       min(year) FILTER (WHERE 2 * born >= total) AS median_year, min(year) FILTER (WHERE 4 * born >= 3 * total) AS q3_year
+FROM running GROUP BY name, gender"""

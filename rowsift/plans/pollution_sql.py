@@ -63,3 +63,21 @@ DAILY_COMPLETENESS = _TIMED + """
 SELECT latitude, longitude, CAST(t AS DATE) AS day, count(*) AS n_readings,
        count(DISTINCT floor(epoch(t) / 300)) AS n_slots, 288 - count(DISTINCT floor(epoch(t) / 300)) AS n_missing
 FROM timed WHERE t IS NOT NULL GROUP BY 1, 2, 3"""
+
+
+STATION_GAPS = _TIMED + """
+, steps AS (SELECT DISTINCT latitude, longitude, CAST(floor(epoch(t) / 300) AS BIGINT) AS step FROM timed WHERE t IS NOT NULL),
+pairs AS (SELECT latitude, longitude, step, lead(step) OVER (PARTITION BY latitude, longitude ORDER BY step) AS later FROM steps)
+SELECT latitude, longitude, make_timestamp((step + 1) * 300000000) AS gap_start, make_timestamp(later * 300000000) AS gap_end,
+       later - step - 1 AS n_missing
+FROM pairs WHERE later > step + 1"""
+
+OZONE_8H_MAX = _TIMED + """
+, hourly AS (SELECT latitude, longitude, CAST(floor(epoch(t) / 3600) AS BIGINT) AS hour, avg(ozone) AS ozone
+             FROM timed WHERE t IS NOT NULL GROUP BY 1, 2, 3),
+ends AS (SELECT DISTINCT latitude, longitude, hour + unnest(range(8)) AS hour FROM hourly),
+means AS (SELECT e.latitude, e.longitude, e.hour, avg(h.ozone) AS mean
+          FROM ends e JOIN hourly h ON h.latitude = e.latitude AND h.longitude = e.longitude AND h.hour BETWEEN e.hour - 7 AND e.hour
+          GROUP BY 1, 2, 3 HAVING count(*) >= 6)
+SELECT latitude, longitude, CAST(make_timestamp(hour * 3600000000) AS DATE) AS day, count(*) AS n_means, max(mean) AS max_8h_ozone
+FROM means GROUP BY 1, 2, 3"""

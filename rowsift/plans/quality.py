@@ -1,4 +1,4 @@
-"""Ingest quality: per input file, lines read, kept and dropped."""
+"""Ingest quality: what the record ingests drop, per file and line by line."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsift.session import work_path
 from rowsift.sources import ingest as I
 from rowsift.sources import lines as L
 from rowsift.sources.records import BIRTH_NAME, DEATH, POLLUTION, SENSOR, RecordLayout
+from rowsift.sources.versions import next_version
 
 _LAYOUTS = [
     (L.NAME_LINES, BIRTH_NAME),
@@ -38,6 +40,27 @@ def ingest_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def rejected_lines_of(table: str, lines: DataFrame, layout: RecordLayout) -> DataFrame:
+    """The lines that ``layout`` drops, each with the leftmost field that is missing or does not convert."""
+    position = ["source_file", "line_no", "line"]
+    flagged = I.flag_records(lines.select(*position, F.col("line").alias("__line")), layout, carry=position, line_col="__line")
+    bad_field = F.coalesce(*[F.when(F.col(field).isNull(), F.lit(field)) for field in layout.columns])
+    return flagged.filter(~F.col(I.VALID)).select(F.lit(table).alias("table_name"), *position, bad_field.alias("bad_field"))
+
+
+def ingest_rejected_lines(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Every line that the record ingests drop, with the first field that made it fail.
+
+    The lines are written to a quarantine table, a new version in ``quarantine_dir`` with a
+    part for each line table, and returned as read back from it.
+    """
+    version = next_version(spark, quarantine_dir or work_path(spark, "rejected_lines"))
+    parts = [rejected_lines_of(t, L.read_line_table(spark, data_dir, t), layout) for t, layout in _LAYOUTS]
+    rejected = reduce(DataFrame.unionByName, parts)
+    rejected.write.partitionBy("table_name").parquet(version)
+    return spark.read.schema(rejected.schema).parquet(version).select(*rejected.columns)
+
+
 def ingest_birth_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed birth-name records of the data folder's name lines."""
     return I.birth_names(spark, data_dir)

@@ -9,7 +9,7 @@ NaN, which is how Spark orders floats.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowsift.functions.numbers import float_text, int_text
@@ -21,6 +21,7 @@ from rowsift.sources import ingest as I
 from rowsift.sources.records import SENSOR
 from rowsift.sources.lines import read_text_folder
 from rowsift.sources.sinks import write_ordered_text
+from rowsift.sources.versions import next_version
 
 _INT_FIELDS = [n for n, _ in SENSOR.fields[:9]]
 READING_KEY = ["station_id", "epoch_s", "sequence_number"]
@@ -46,7 +47,8 @@ def sensor_merge(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     Valid readings are sorted by epoch_s, station_id, sequence_number and the
     other fields in column order, and written as text part files whose name
-    order is the row order (a range-partitioned sort, no single task). The
+    order is the row order (a range-partitioned sort, no single task). They are
+    a new version in ``output_dir`` and take the place of an earlier run's. The
     returned rows are the written lines read back and parsed, in that order.
     """
     output_dir = output_dir or work_path(spark, "sensor_merge")
@@ -66,10 +68,10 @@ def merge_station_folder(spark: SparkSession, folder: str, output_dir: str,
 def merge_readings_to_text(spark: SparkSession, readings: DataFrame, output_dir: str,
                            single_file: bool = False) -> DataFrame:
     """Write ingested readings as ordered comma-separated lines; read them back."""
-    typed = readings.select(*SENSOR.columns)
-    write_ordered_text(typed.withColumn("line", reading_line(typed)), output_dir, MERGE_ORDER,
+    typed, version = readings.select(*SENSOR.columns), next_version(spark, output_dir)
+    write_ordered_text(typed.withColumn("line", reading_line(typed)), version, MERGE_ORDER,
                        single_file=single_file)
-    return read_merged(spark, output_dir, MERGE_ORDER)
+    return read_merged(spark, version, MERGE_ORDER)
 
 
 def read_merged(spark: SparkSession, path: str, order: list[str]) -> DataFrame:
@@ -222,3 +224,36 @@ def sensor_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.groupBy("station_id", hour).agg(
         F.count(F.lit(1)).alias("n_readings"), F.avg(finite.cast("double")).alias("mean_current"),
         F.max(finite).alias("max_current"))
+
+
+def sensor_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Solar charge per station and UTC day, in mAh."""
+    return daily_charge(I.sensor_readings(spark, data_dir))
+
+
+def daily_charge(readings: DataFrame) -> DataFrame:
+    """The area under each station's current over time, by UTC day.
+
+    Between two times the current follows a straight line, however far they are apart; a line
+    over midnight is cut there. Readings of one time count as one with the mean of their
+    distinct currents. Neighbours are found within a day; only the first and last time of each
+    day meet those of other days, so no station is ordered in one task.
+    """
+    current = F.col("solar_panel_current")
+    points = readings.filter(_finite(current)).select("station_id", F.col("epoch_s").cast("bigint").alias("t"), current.alias("c")) \
+        .distinct().groupBy("station_id", "t").agg(F.avg("c").alias("c")).withColumn("d", F.floor(F.col("t") / 86400))
+    point = F.struct("t", "c")
+    inside = points.withColumn("a", F.lag(point).over(Window.partitionBy("station_id", "d").orderBy("t"))) \
+        .filter(F.col("a").isNotNull()).select("station_id", "d", "a", point.alias("b"))
+
+    ends = points.groupBy("station_id", "d").agg(F.min(point).alias("first"), F.max(point).alias("last"))
+    before = F.lag("last").over(Window.partitionBy("station_id").orderBy("d"))
+    between = ends.withColumn("a", before).filter(F.col("a").isNotNull()).select(
+        "station_id", F.explode(F.sequence(F.floor(F.col("a.t") / 86400), "d")).alias("d"), "a", F.col("first").alias("b"))
+
+    start, end = F.greatest("a.t", F.col("d") * 86400), F.least("b.t", (F.col("d") + 1) * 86400)
+    middle = (F.col("start") + F.col("end")) / 2 - F.col("a.t")
+    slope = (F.col("b.c") - F.col("a.c")) / (F.col("b.t") - F.col("a.t"))
+    parts = inside.unionByName(between).withColumn("start", start).withColumn("end", end).filter("end > start")
+    return parts.groupBy("station_id", F.date_from_unix_date(F.col("d").cast("int")).alias("day")).agg(
+        F.sum((F.col("a.c") + slope * middle) * (F.col("end") - F.col("start")) / 3600).alias("charge_mah"))

@@ -109,3 +109,16 @@ SELECT station_id, CAST(floor((CAST(epoch_s AS BIGINT) % 86400 + 86400) % 86400
        avg(CAST(solar_panel_current AS DOUBLE)) FILTER (WHERE isfinite(solar_panel_current)) AS mean_current,
        max(solar_panel_current) FILTER (WHERE isfinite(solar_panel_current)) AS max_current
 FROM sensor_readings GROUP BY 1, 2"""
+
+
+DAILY_CHARGE = _R + """
+, points AS (SELECT station_id, epoch_s AS t, avg(c) AS c
+             FROM (SELECT DISTINCT station_id, epoch_s, CAST(solar_panel_current AS DOUBLE) AS c FROM sensor_readings
+                   WHERE isfinite(solar_panel_current)) GROUP BY 1, 2),
+lines AS (SELECT station_id, t AS t0, c AS c0, lead(t) OVER w AS t1, lead(c) OVER w AS c1
+          FROM points WINDOW w AS (PARTITION BY station_id ORDER BY t)),
+cut AS (SELECT *, unnest(range(CAST(floor(t0 / 86400) AS BIGINT), CAST(floor(t1 / 86400) AS BIGINT) + 1)) AS d FROM lines WHERE t1 IS NOT NULL),
+parts AS (SELECT *, greatest(t0, d * 86400) AS a, least(t1, (d + 1) * 86400) AS b FROM cut)
+SELECT station_id, CAST(make_timestamp(d * 86400000000) AS DATE) AS day,
+       sum((c0 + (c1 - c0) * ((a + b) / 2 - t0) / (t1 - t0)) * (b - a) / 3600) AS charge_mah
+FROM parts WHERE b > a GROUP BY 1, 2"""

@@ -31,6 +31,11 @@ def _float(tok: str, sql_type: str) -> str:
             f"THEN TRY_CAST({stripped} AS {sql_type}) END")
 
 
+def _plain_float(tok: str) -> str:
+    pattern = r"NaN|Infinity|[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    return f"CASE WHEN regexp_full_match({tok}, '{pattern}') THEN TRY_CAST({tok} AS DOUBLE) END"
+
+
 def _text(tok: str) -> str:
     return tok
 
@@ -39,7 +44,7 @@ _CONV = {
     "int": lambda t: _int(t, "INTEGER"),
     "bigint": lambda t: _int(t, "BIGINT"),
     "float": lambda t: _float(t, "FLOAT"),
-    "double": lambda t: _float(t, "DOUBLE"),
+    "double": _plain_float,
     "char": _char,
     "text": _text,
 }

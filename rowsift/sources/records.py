@@ -20,6 +20,7 @@ _TYPES = {
     T.int64: "bigint",
     T.float32: "float",
     T.float64: "double",
+    T.plain_float64: "double",
     T.first_char: "string",
     T.text: "string",
 }
@@ -135,8 +136,8 @@ POLLUTION = RecordLayout(
         ("carbon_monoxide", T.int32),
         ("sulfur_dioxide", T.int32),
         ("nitrogen_dioxide", T.int32),
-        ("longitude", T.float64),
-        ("latitude", T.float64),
+        ("longitude", T.plain_float64),
+        ("latitude", T.plain_float64),
         ("ts_text", T.text),
     ),
 )

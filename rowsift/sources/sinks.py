@@ -1,7 +1,8 @@
 """Text sinks: ordered comma-separated record files.
 
 No header, no quoting. Output goes into a new folder: an existing folder is
-never deleted or replaced, so pass a fresh path for every run.
+never deleted or replaced. Jobs that run again write a new version each time
+(``rowsift.sources.versions``).
 """
 
 from __future__ import annotations

@@ -101,3 +101,35 @@ def test_text_folder_reads_regular_files_only(spark, tmp_path):
     (tmp_path / "b.txt").write_text("Id,Name,Year,Gender,State,Count\n2,Zoe,1990,F,NY,7\n")
     lines = read_text_folder(spark, str(tmp_path)).withColumn("line_no", F.lit(None).cast("bigint"))
     assert [r.id for r in I.ingest_birth_names(lines).collect()] == [2]
+
+
+def test_rejected_lines_name_the_first_bad_field(spark):
+    from rowsift.plans.quality import rejected_lines_of
+    from rowsift.sources.records import BIRTH_NAME, POLLUTION
+
+    names = ["Id,Name,Year,Gender,State,Count", "", "1,Ada,1990,F,NY", "2,Ada,x,,NY,7", "3,Ada,1990,,NY,y", "4,Ada,1990,F,NY,7"]
+    found = {r.line_no: (r.line, r.bad_field) for r in rejected_lines_of("name_lines", _lines(spark, names), BIRTH_NAME).collect()}
+    assert found == {i + 1: (names[i], field) for i, field in enumerate(["id", "id", "births", "year", "gender"])}
+    times = ["1,2,3,4,5,10.5,56.5,", "1,2,3,4,5,10.5,56.5,t"]
+    assert [r.bad_field for r in rejected_lines_of("pollution_lines", _lines(spark, times), POLLUTION).collect()] == ["ts_text"]
+
+
+def test_kept_and_rejected_lines_are_all_lines(spark, odd):
+    from rowsift.plans.quality import ingest_rejected_lines
+    from rowsift.sources.lines import read_line_table
+
+    rejected = ingest_rejected_lines(spark, odd)
+    for table, kept in [("name_lines", I.birth_names), ("death_lines", I.deaths), ("sensor_lines", I.sensor_readings),
+                        ("pollution_lines", I.pollution_readings)]:
+        place = ["source_file", "line_no"]
+        both = kept(spark, odd).select(*place).unionByName(rejected.filter(F.col("table_name") == table).select(*place))
+        lines = read_line_table(spark, odd, table).select(*place)
+        assert both.exceptAll(lines).count() == lines.exceptAll(both).count() == 0
+
+
+def test_coordinates_have_a_plain_form(spark):
+    forms = {"10.5": 10.5, "1e2": 100.0, "+.5": 0.5, "5.": 5.0, "Infinity": float("inf"), "+NaN": None, " 10.5": None, "0x1p3": None,
+             "5d": None, "-Infinity": None, "nan": None, "1e": None}
+    lines = [f"1,2,3,4,5,{form},56.5,t" for form in forms]
+    got = {r.line_no: r.longitude for r in I.ingest_pollution(_lines(spark, lines)).collect()}
+    assert got == {i + 1: value for i, value in enumerate(forms.values()) if value is not None}

@@ -7,6 +7,8 @@ from death_records import death_line
 from compare import assert_same_rows
 
 CASES = [
+    (M.deaths_years_lost, S.YEARS_LOST),
+    (M.deaths_life_table, S.LIFE_TABLE),
     (M.deaths_female_june, S.FEMALE_JUNE_DEATHS),
     (M.deaths_peak_weekday, S.PEAK_WEEKDAY_OLDER_MEN),
     (M.deaths_autopsied, S.AUTOPSIED_DEATHS),

@@ -110,6 +110,7 @@ def test_export_writes_exactly_one_file(spark, sf001, tmp_path, name):
 
     out = str(tmp_path / "export")
     rows = N.names_share_export(spark, sf001, name=name, output_dir=out).collect()
+    out = os.path.join(out, "v000001")
     parts = [f for f in os.listdir(out) if f.startswith("part-")]
     assert len(parts) == 1
     with open(os.path.join(out, parts[0])) as f:

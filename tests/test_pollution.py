@@ -6,6 +6,8 @@ from rowsift.sources.ingest_sql import POLLUTION_RECORDS
 from compare import assert_same_rows, duck
 
 CASES = [
+    (P.pollution_station_merge_gaps, Q.STATION_GAPS),
+    (P.pollution_ozone_8h_max, Q.OZONE_8H_MAX),
     (P.pollution_hourly_max, Q.HOURLY_MAX),
     (P.pollution_daily_mean_ozone, Q.DAILY_MEAN_OZONE),
     (P.pollution_ozone_exceedances, Q.OZONE_EXCEEDANCES),
@@ -96,3 +98,21 @@ def test_a_long_chain_is_one_component(spark):
     links = spark.range(3000).selectExpr("id a", "id + 1 b").unionByName(spark.sql("select 9000L a, 9000L b"))
     nodes = component_labels(links).collect()
     assert len(nodes) == 3002 and {(r.label, r.node == 9000) for r in nodes} == {(0, False), (9000, True)}
+
+
+def test_running_means_equal_a_plain_loop(spark):
+    import random
+
+    draw = random.Random(4)
+    hours = sorted(draw.sample(range(120), 70)) + [130]  # a whole day may be empty
+    rows = [(1.0, 2.0, h * 3600 + draw.randrange(3600), draw.randrange(100)) for h in hours for _ in range(2)]
+    mean = {h: sum(r[3] for r in rows if r[2] // 3600 == h) / 2 for h in hours}
+    expected = {}
+    for last in range(140):
+        part = [mean[h] for h in range(last - 7, last + 1) if h in mean]
+        if len(part) >= 6:
+            n, top = expected.get(last // 24, (0, 0))
+            expected[last // 24] = (n + 1, max(top, sum(part) / len(part)))
+    found = P.running_ozone_max(spark.createDataFrame(rows, "latitude double, longitude double, epoch long, ozone int")).collect()
+    assert {r.day.day - 1: (r.n_means, round(r.max_8h_ozone, 9)) for r in found} == \
+        {day: (n, round(top, 9)) for day, (n, top) in expected.items()}

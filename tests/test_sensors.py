@@ -8,10 +8,12 @@ from rowsift.plans import sensors as S
 from rowsift.plans import sensors_sql as Q
 from rowsift.sources import ingest as I
 from rowsift.sources.sinks import text_lines
+from rowsift.sources.versions import current_version
 from compare import assert_same_rows, rows_of_spark, rows_of_sql
 from rowsift.sources.ingest_sql import SENSOR_RECORDS
 
 CASES = [
+    (S.sensor_daily_energy, Q.DAILY_CHARGE),
     (S.sensor_station_summary, Q.STATION_SUMMARY),
     (S.sensor_daily_max_current, Q.DAILY_MAX_CURRENT),
     (S.sensor_latest_reading, Q.LATEST_READING),
@@ -39,7 +41,7 @@ def test_matches_sql(spark, request, folder, fn, sql):
 def test_merge_part_files_are_in_order(spark, sf001, tmp_path):
     out = str(tmp_path / "merged")
     S.sensor_merge(spark, sf001, output_dir=out)
-    parts = text_lines(spark, out).collect()
+    parts = text_lines(spark, current_version(spark, out)).collect()
     by_part = {}
     for r in parts:
         by_part.setdefault(r.part, []).append(r.line)
@@ -56,7 +58,15 @@ def test_merge_part_files_are_in_order(spark, sf001, tmp_path):
 def test_merge_single_file(spark, tiny, tmp_path):
     out = str(tmp_path / "one")
     S.sensor_merge(spark, tiny, output_dir=out, single_file=True)
-    assert text_lines(spark, out).select("part").distinct().count() == 1
+    assert text_lines(spark, current_version(spark, out)).select("part").distinct().count() == 1
+
+
+def test_second_merge_replaces_the_first(spark, tiny, odd, tmp_path):
+    out = str(tmp_path / "merged")
+    S.sensor_merge(spark, odd, output_dir=out)
+    (tmp_path / "merged" / "v000002").mkdir()  # as a run leaves it that was stopped while writing
+    S.sensor_merge(spark, tiny, output_dir=out)
+    assert text_lines(spark, current_version(spark, out)).count() == I.sensor_readings(spark, tiny).count()
 
 
 def test_float_text_is_plain_and_shortest(spark):
@@ -125,3 +135,16 @@ def test_merge_from_text_folder_skips_subfolders(spark, tmp_path):
     assert [r.epoch_s for r in rows] == [1704067200, 1704067200, 1704067210, 1704067220]
     assert rows[0].line == rows[1].line == "7,2024,1,1,0,0,0,1704067200,1,30.0,30.0,1.0,15.0,868.0,4.0,3.0,98.126,2.0,1.0"
     assert "NaN" in rows[2].line
+
+
+def test_charge_of_days_adds_up_to_the_whole_area(spark):
+    day = 86400
+    # Station 1 has a gap of three days, a repeated time and a reading at midnight; station 2 one time.
+    rows = [(1, 1000, 4.0), (1, 5000, -2.0), (1, 3 * day + 7200, 6.0), (1, 3 * day + 7200, 6.0), (1, 3 * day + 7200, 8.0),
+            (1, 4 * day, 1.0), (1, 4 * day, float("nan")), (2, 50, 3.0), (2, 50, 5.0), (3, day - 10, 3.0), (3, day, 3.0)]
+    found = {(r.station_id, r.day.day): r.charge_mah for r in S.daily_charge(
+        spark.createDataFrame(rows, "station_id int, epoch_s int, solar_panel_current float")).collect()}
+    area = 4000 * 1.0 + (3 * day + 2200) * 2.5 + (day - 7200) * 4.0
+    assert sorted(found) == [(1, 1), (1, 2), (1, 3), (1, 4), (3, 1)]
+    assert math.isclose(sum(v for (station, _), v in found.items() if station == 1), area / 3600)
+    assert math.isclose(found[3, 1], 30 / 3600)
