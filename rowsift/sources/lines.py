@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsift.sources.versions import current_version
+
 NAME_LINES = "name_lines"
 DEATH_LINES = "death_lines"
 SENSOR_LINES = "sensor_lines"
@@ -19,9 +21,15 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
+def table_location(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Where the table's rows are: its newest version, or the table itself if it has none."""
+    path = table_path(data_dir, table)
+    return current_version(spark, path) or path
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One stored table of the data folder (Parquet)."""
-    return spark.read.parquet(table_path(data_dir, table))
+    return spark.read.parquet(table_location(spark, data_dir, table))
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,11 +70,17 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, ddl: str,
     reader = spark.readStream.schema(ddl)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{data_dir}/{table}.parque[t]")
+    path = table_location(spark, data_dir, table)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every regular file directly in ``folder`` as (source_file, line).
+    """Every regular file directly in ``folder`` as (source_file, line)."""
+    return read_text_files(spark, folder).select(F.input_file_name().alias("source_file"), F.col("value").alias("line"))
+
+
+def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines (value) of every regular file directly in ``folder``.
 
     Subfolders are not read. Spark's partition discovery would treat a
     subfolder named like ``k=v`` as a partition and silently skip the
@@ -77,5 +91,4 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     if extra:
         raise ValueError(f"{folder} holds partition-like subfolders {extra}; "
                          "point the reader at a folder of plain files")
-    return raw.select(F.input_file_name().alias("source_file"),
-                      F.col("value").alias("line"))
+    return raw
