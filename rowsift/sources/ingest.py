@@ -88,6 +88,10 @@ def deaths(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_deaths(L.read_line_table(spark, data_dir, L.DEATH_LINES))
 
 
+def inquests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest_deaths(L.read_line_table(spark, data_dir, L.INQUEST_LINES))
+
+
 def sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_sensor(L.read_line_table(spark, data_dir, L.SENSOR_LINES))
 

@@ -9,6 +9,7 @@ from rowsift.sources.versions import current_version
 
 NAME_LINES = "name_lines"
 DEATH_LINES = "death_lines"
+INQUEST_LINES = "inquest_lines"
 SENSOR_LINES = "sensor_lines"
 POLLUTION_LINES = "pollution_lines"
 SENSOR_FEED = "sensor_feed"

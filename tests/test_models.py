@@ -3,41 +3,31 @@ import math
 from pyspark.sql import functions as F
 
 from rowsift.plans import models as M
+from rowsift.sources import ingest as I
 from death_records import death_line
 
 
-def _accuracy(scored):
-    test = scored.filter(~F.col("is_train"))
-    correct = test.filter(F.col("predicted_manner") == F.col("manner_of_death")).count()
-    majority = test.groupBy("manner_of_death").count().agg(F.max("count")).collect()[0][0]
-    return test.count(), correct, majority
-
-
-def test_manner_model_on_the_tables(spark, sf001):
-    scored = M.deaths_manner_model(spark, sf001, trees=15, depth=8)
-    n, correct, majority = _accuracy(scored)
-    # manner is close to independent of the other fields in these tables, so
-    # the model can only match the majority class
-    assert n > 100 and correct >= 0.98 * majority
-    assert scored.count() == scored.select("source_file", "line_no").distinct().count()
-
-
-def test_manner_model_learns_a_dependence(spark, tmp_path):
-    # made-up records: transport (V) and fall (W) codes are accidents (1),
-    # X codes suicides (2), everything else natural (7); marital status has 75 values
-    import random
-    random.seed(3)
-    rows = []
-    for i in range(3000):
-        letter = random.choice("VWXCIJK")
-        manner = 1 if letter in "VW" else (2 if letter == "X" else 7)
-        line = death_line(id=i + 1, month_of_death=random.randint(1, 12), sex=random.choice("MF"), age=random.randint(1, 99),
-                          manner_of_death=manner, marital_status=f"status {i % 75}", icd10_code=f"{letter}{random.randint(10, 99)}")
-        rows.append(("made-up.csv", i + 1, line))
-    spark.createDataFrame(rows, "source_file string, line_no bigint, line string") \
-        .write.parquet(str(tmp_path / "death_lines.parquet"))
-    n, correct, majority = _accuracy(M.deaths_manner_model(spark, str(tmp_path), trees=10, depth=6))
-    assert correct >= 0.95 * n and correct > majority
+def test_manner_of_held_out_inquests(spark, sf001, tmp_path):
+    model = str(tmp_path / "model")
+    found = M.deaths_manner_model(spark, sf001, model).toPandas()
+    assert len(found) >= 100 and (found.id % 5 == 0).all() and not found.duplicated(["source_file", "line_no"]).any()
+    right = (found.manner_of_death == found.predicted_manner).mean()
+    assert right >= 0.8 and right > found.manner_of_death.value_counts(normalize=True).max()
+    # The saved model gives the same again, whatever manner the records state.
+    records = I.inquests(spark, sf001).filter("id % 5 = 0").withColumn("manner_of_death", F.lit(99))
+    again = M.predict_manner(records, f"{model}/v000001").toPandas().set_index(["source_file", "line_no"]).predicted_manner
+    assert (found.set_index(["source_file", "line_no"]).predicted_manner.sort_index() == again.sort_index()).all()
+
+
+def test_manner_with_little_to_learn_from(spark, tmp_path):
+    # Records made up for the test: none to learn from, one manner only, then codes that were never seen.
+    for name, records, expected in [("none", [dict(id=5)], {None}), ("one", [dict(id=1, manner_of_death=3), dict(id=5)], {3}),
+                                    ("new", [dict(id=1, manner_of_death=7), dict(id=2, manner_of_death=1, icd10_code="V01"),
+                                             dict(id=5, icd10_code="?", marital_status="new")], {1, 7})]:
+        rows = [("a.csv", i, death_line(**fields)) for i, fields in enumerate(records)]
+        spark.createDataFrame(rows, "source_file string, line_no bigint, line string").write.parquet(str(tmp_path / name / "inquest_lines.parquet"))
+        found = M.deaths_manner_model(spark, str(tmp_path / name)).collect()
+        assert [r.id for r in found] == [5] and found[0].predicted_manner in expected
 
 
 def test_ozone_forecast_beats_mean_on_later_period(spark, sf001):
@@ -49,6 +39,8 @@ def test_ozone_forecast_beats_mean_on_later_period(spark, sf001):
                    F.avg((F.lit(mean) - F.col("actual_next_hour")) ** 2)).collect()[0]
     assert test.count() > 50
     assert math.sqrt(err[0]) < math.sqrt(err[1])
+    same = test.agg(F.avg((F.col("ozone_now") - F.col("actual_next_hour")) ** 2)).first()[0]
+    assert err[0] < same  # the present value as the forecast
 
 
 def test_ozone_features_roles(spark, sf001):
