@@ -16,6 +16,21 @@ RECOMMENDED_CONF = {
 }
 
 
+# State of streams on the executors' disks instead of in their memory.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Apply STATE_CONF to keys the session has not set itself; a stream that continues keeps its store."""
+    for key, value in STATE_CONF.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply RECOMMENDED_CONF to keys the session has not set itself."""
     for key, value in RECOMMENDED_CONF.items():

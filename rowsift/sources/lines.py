@@ -14,6 +14,8 @@ SENSOR_LINES = "sensor_lines"
 POLLUTION_LINES = "pollution_lines"
 SENSOR_FEED = "sensor_feed"
 
+BATCH_BYTES = 64 << 30
+
 LINE_TABLE_DDL = "source_file string, line_no bigint, line string"
 FEED_DDL = "received_at timestamp, line string"
 
@@ -65,12 +67,14 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, ddl: str,
 
     The table may be one file or a folder of part files: the path is a pattern that
     only the table's own name matches, which lets the source watch either.
-    ``max_files_per_trigger`` bounds the size of a micro-batch when the table
-    arrives as many files.
+    A micro-batch takes in BATCH_BYTES at most, or ``max_files_per_trigger`` files
+    if given, and one file at least.
     """
     reader = spark.readStream.schema(ddl)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     path = table_location(spark, data_dir, table)
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 

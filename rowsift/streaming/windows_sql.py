@@ -63,3 +63,10 @@ FROM feed_readings GROUP BY 1"""
 
 FEED_READINGS = FEED_RECORDS + """
 SELECT * EXCLUDE (line) FROM feed_readings"""
+
+
+FEED_BOARD = FEED_RECORDS + """
+SELECT station_id, make_timestamp(CAST(floor(epoch_s / 3600) AS BIGINT) * 3600000000) AS hour_start, count(*) AS n_readings,
+       count(*) FILTER (WHERE epoch_us(received_at) > (CAST(epoch_s AS BIGINT) + 60) * 1000000) AS n_late,
+       min(primary_buffer_voltage) AS min_voltage, max(solar_panel_current) AS max_current
+FROM feed_readings GROUP BY 1, 2"""
