@@ -25,8 +25,8 @@ from rowsift.session import work_path
 
 WORDS = 5
 #: Shingles in a sketch, and sketches of a text: texts of similarity 0.8 share one
-#: with a probability over 0.9999, texts of 0.4 with one below 0.1.
-KEPT, SKETCHES = 7, 48
+#: with a probability over 0.995, texts of 0.4 with one of about 0.005.
+KEPT, SKETCHES = 10, 48
 #: Texts of fewer shingles than the first are too short for this, and are met by those
 #: of up to the second: these have as sketches all that is left without a fifth of them.
 SHORT, MEETS_SHORT = 12, 14
@@ -57,9 +57,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
      .select("text_key", "one", "copies").write.parquet(texts_path))
     texts = spark.read.parquet(texts_path)
     own = rows.join(texts.select(F.col("one.row").alias("row")), "row")
-    waiting = own.select(F.explode("sketches").alias("sketch"), F.struct(F.lit(0).cast("long").alias("first"), "row").alias("member"))
-    shared = waiting.groupBy("sketch").agg(F.min("member").alias("centre"), F.count("*").alias("n")).filter("n > 1")
-    centres, most, labels, candidates = shared.select("sketch", "centre"), 1, None, None
+    waiting = _shared_sketches(own.select(F.explode("sketches").alias("sketch"), "row"))
+    centres, most, labels, candidates = waiting.groupBy("sketch").agg(F.min("member").alias("centre")), 1, None, None
     while True:
         # In each sketch, the first texts are compared with all later ones. The others
         # go on among themselves, with more texts in the first place, so few turns are needed.
@@ -104,6 +103,20 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         "doc_id", F.col("first.doc_id").alias("group_id"), "group_size", (F.col("row") == F.col("first.row")).alias("kept"))
 
 
+def _shared_sketches(sketches: DataFrame) -> DataFrame:
+    """Sketches that several texts have, and in each its texts, led by the one that shares most.
+
+    Copies share more with their original than with each other, so it comes first in
+    every sketch of the group, and one comparison each joins them all.
+    """
+    path = work_path(sketches.sparkSession, "shared")
+    several = sketches.groupBy("sketch").agg(F.count("*").alias("n")).filter("n > 1")
+    sketches.join(several, "sketch").write.parquet(path)
+    shared = sketches.sparkSession.read.parquet(path)
+    most = shared.groupBy("row").agg((-F.sum("n")).alias("first"))
+    return shared.join(most, "row").select("sketch", F.struct("first", "row").alias("member"))
+
+
 def _still_apart(met: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     """The texts of each sketch that may be like another one outside their group.
 
