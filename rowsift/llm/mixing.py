@@ -33,11 +33,12 @@ def topic(text: Column, topics: dict[str, list[str]] = TOPICS) -> Column:
 
 
 def mix_documents(docs: DataFrame, share: float | None = 0.3, evenness: float = 0.3,
-                  targets: dict[str, dict[str, float]] | None = None, seed: int = 0) -> DataFrame:
+                  targets: dict[str, dict[str, float]] | None = None, seed: int = 0, slack: float = 0.005) -> DataFrame:
     """Draws documents with about ``share`` of all tokens, in the target mixture.
 
-    Without a ``share``, as many are drawn as the targets allow: the cell that is
-    scarcest for its weight is drawn whole.
+    Without a ``share``, as many are drawn as the targets allow. The cells that are scarcest
+    for their weight are drawn whole; together they miss ``slack`` of the whole weight at
+    most, so a few stray documents don't hold back all others.
 
     ``targets`` gives weights for values of source, lang or topic (0 for others). For
     a column without targets, a value's weight is its share of tokens to the power
@@ -55,7 +56,7 @@ def mix_documents(docs: DataFrame, share: float | None = 0.3, evenness: float =
     docs.select("doc_id", "source", "lang", topic(F.col("text")).alias("topic"), words.cast("long").alias("n_tokens")) \
         .write.parquet(path)
     rows = spark.read.parquet(path)
-    cells = _probabilities(_rake(rows.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")), evenness, targets), share)
+    cells = _probabilities(_rake(rows.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")), evenness, targets), share, slack)
     cells = cells.select(*(F.col(c).alias(f"_{c}") for c in MARGINS), "probability")
     same = [rows[c].eqNullSafe(cells[f"_{c}"]) for c in MARGINS]
     draw = F.pmod(F.xxhash64("doc_id", *MARGINS, "n_tokens", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
@@ -101,21 +102,29 @@ def _rake(cells: DataFrame, evenness: float, targets: dict[str, dict[str, float]
     return cells.select(*MARGINS, "tokens", "weight")
 
 
-def _probabilities(cells: DataFrame, share: float | None) -> DataFrame:
+def _probabilities(cells: DataFrame, share: float | None, slack: float) -> DataFrame:
     """Adds the probability at which a cell's documents are drawn: in proportion to
-    weight / tokens, at most 1, and such that ``share`` of all tokens is expected, or the most that keeps all weights."""
+    weight / tokens, at most 1, and such that ``share`` of all tokens is expected, or the
+    most with which cells drawn whole miss at most ``slack`` of the weight."""
     order = Window.partitionBy().orderBy(F.desc("need"), *MARGINS)
     above = order.rowsBetween(Window.unboundedPreceding, -1)
     onward = order.rowsBetween(0, Window.unboundedFollowing)
+    sized = cells.withColumn("need", F.coalesce(F.col("weight") / F.nullif(F.col("tokens"), F.lit(0)), F.lit(0.0)))
     if share is None:
-        wanted = F.min(F.col("tokens") / F.nullif(F.col("weight"), F.lit(0.0))).over(Window.partitionBy())
-    else:
-        wanted = share * F.sum("tokens").over(Window.partitionBy())
+        # With k cells drawn whole, the scale s misses their weight less their tokens / s.
+        so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+        missing = F.sum("weight").over(so_far) - slack
+        sized = sized.withColumn("most", F.when(missing > 1e-9, F.sum("tokens").over(so_far) / missing))
+        return _at_scale(sized, F.min("most").over(Window.partitionBy()))
+    wanted = share * F.sum("tokens").over(Window.partitionBy())
     # If all cells above a cell are drawn whole, the rest of the tokens is for it and those below.
     factor = (wanted - F.coalesce(F.sum("tokens").over(above), F.lit(0))) \
         / F.nullif(F.sum("weight").over(onward), F.lit(0.0))
-    sized = cells.withColumn("need", F.coalesce(F.col("weight") / F.nullif(F.col("tokens"), F.lit(0)), F.lit(0.0))) \
-        .withColumn("factor", factor)
+    sized = sized.withColumn("factor", factor)
     fits = F.when(F.col("factor") * F.col("need") <= 1, F.struct((-F.col("need")).alias("rank"), "factor"))
-    return sized.withColumn("scale", F.min(fits).over(Window.partitionBy())["factor"]) \
+    return _at_scale(sized, F.min(fits).over(Window.partitionBy())["factor"])
+
+
+def _at_scale(cells: DataFrame, scale: Column) -> DataFrame:
+    return cells.withColumn("scale", scale) \
         .withColumn("probability", F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.coalesce(F.col("scale") * F.col("need"), F.lit(1.0)))))
