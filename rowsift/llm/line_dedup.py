@@ -32,7 +32,7 @@ def repeated_lines(docs: DataFrame, least_words: int = 3) -> DataFrame:
     spark = docs.sparkSession
     path = work_path(spark, "lines")
     lines = docs.select("doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line_no", "line")) \
-        .withColumn("line", F.trim("line")).filter("line != ''")
+        .withColumn("line", F.btrim("line", F.lit(" \t\r"))).filter("line != ''")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "line_no")
     lines.groupBy("line").agg(F.min(place).alias("place")).write.option("compression", "zstd").parquet(path)
     distinct = spark.read.parquet(path)

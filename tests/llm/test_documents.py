@@ -193,6 +193,8 @@ def test_repeated_lines(spark):
     found = {(r.doc_id, r.line_no): (r.first_doc_id, r.first_line_no, r.distance) for r in line_dedup.repeated_lines(docs).collect()}
     assert found == {(2, 0): (1, 0, 2), (2, 2): (1, 0, 1), (3, 0): (1, 0, 2), (5, 0): (2, 3, 0)}
     assert line_dedup.repeated_lines(table(spark, [])).count() == 0
+    blanks = [(1, "one line here\r\n\r\n \t\r\none line here", "", ""), (2, "\r\n", None, None)]
+    assert [(r.doc_id, r.line_no) for r in line_dedup.repeated_lines(table(spark, blanks)).collect()] == [(1, 3)]
 
 
 def test_licence_notices(spark):
