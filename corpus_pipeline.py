@@ -33,8 +33,12 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def target_mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Draws documents so that sources, languages and topics have their target weights."""
-    return _keep(docs, mixing.mix_documents(docs, share=None).filter("sampled"))
+    """Draws documents so that sources, languages and topics have their target weights.
+
+    Up to a tenth of all weight may go to other cells than the targets say, so that rare
+    ones don't hold back the corpus.
+    """
+    return _keep(docs, mixing.mix_documents(docs, share=None, slack=0.1).filter("sampled"))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
