@@ -96,7 +96,7 @@ def _shared_encoder(table: bytes, split: str) -> Encoder:
 class Encoder:
     """Encodes texts to packed 32-bit ids; ``remembered`` bounds the words kept, and with them the memory."""
 
-    def __init__(self, ranks: dict[bytes, int], split: str = SPLIT, remembered: int = 800_000):
+    def __init__(self, ranks: dict[bytes, int], split: str = SPLIT, remembered: int = 500_000):
         self._ranks = ranks
         self._matches = regex.compile(split).findall
         # The rank of a pair is that of its joined bytes, however these are divided.
