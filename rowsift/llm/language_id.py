@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,22 +50,34 @@ def fit_language_models(labelled: DataFrame, rows_per_language: int = 2000) -> L
 
     At most about ``rows_per_language`` different texts of each language are used,
     chosen by a hash of the text: four fifths for the models, one for calibration.
-    Counting is distributed; n-grams of the chosen texts are gathered on the driver.
+    A language of which no text would be left for its model has all of them in it, and one
+    without a letter in any text is not learned. Counting is distributed; n-grams of the
+    chosen texts are gathered on the driver.
     """
     rows = labelled.filter("text is not null and lang is not null").select("text", "lang")
     different = rows.select("lang", F.xxhash64("text").alias("hash")).distinct()
     counts = {r["lang"]: r["count"] for r in different.groupBy("lang").count().collect()}
+    nothing = LanguageModels([], [], [], [], np.zeros(0), np.zeros((0, 3)))
     if not counts:
-        return LanguageModels([], [], [], [], np.zeros(0), np.zeros((0, 3)))
+        return nothing
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, rows_per_language / n))))
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     chosen = rows.filter(draw < share[F.col("lang")]).distinct() \
         .withColumn("fit", F.pmod(F.xxhash64("text", F.lit("fit")), F.lit(5)) > 0)
-    grams = chosen.filter("fit").select("lang", "text").mapInArrow(_count_grams, "lang string, gram long, n long") \
-        .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
+
+    def count(texts: DataFrame) -> pd.DataFrame:
+        return texts.select("lang", "text").mapInArrow(_count_grams, "lang string, gram long, n long") \
+            .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
+
+    grams = count(chosen.filter("fit"))
+    left_out = [lang for lang in counts if lang not in set(grams["lang"])]
+    if left_out:
+        grams = pd.concat([grams, count(chosen.filter(F.col("lang").isin(left_out)))])
+    if grams.empty:
+        return nothing
     models = _estimate({lang: (g["gram"].to_numpy().view(np.uint64), g["n"].to_numpy(float))
                         for lang, g in grams.groupby("lang")})
-    held = chosen.filter("not fit").select("lang", "text").mapInArrow(
+    held = chosen.filter(~F.col("fit") & F.col("lang").isin(models.languages)).select("lang", "text").mapInArrow(
         lambda batches: _measure(batches, models), "lang string, letters long, nats double")
     spread = held.filter("letters >= 200").groupBy("lang").agg(F.avg("nats"), F.stddev_pop("nats")).collect()
     found = {r[0]: r[1:] for r in spread}
@@ -157,7 +170,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang in sorted(set(langs)):
             for grams, _ in _grams([t for l, t in zip(langs, texts) if l == lang]):
                 seen, n = np.unique(grams, return_counts=True)
-                yield pa.record_batch([pa.array([lang] * len(seen)), pa.array(seen.view(np.int64)), pa.array(n)],
+                yield pa.record_batch([pa.array([lang] * len(seen), pa.string()), pa.array(seen.view(np.int64)), pa.array(n)],
                                       ["lang", "gram", "n"])
 
 
