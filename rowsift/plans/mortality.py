@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rowsift.operators.aggregates import count_where, percentage, share_by
 from rowsift.operators.ranking import top_k
+from rowsift.session import materialize
 from rowsift.sources import ingest as I
 from rowsift.sources.records import DEATH
 
@@ -233,3 +234,37 @@ def deaths_life_table(spark: SparkSession, data_dir: str) -> DataFrame:
     lived = F.sum(F.col("n_deaths") * F.col("age")).over(later)
     return by_age.select("sex", "age", "n_deaths", alive.alias("n_alive"), (F.col("n_deaths") / alive).alias("death_probability"),
                          (lived / alive - F.col("age") + 0.5).alias("life_expectancy"))
+
+
+def deaths_manner_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each field of the inquest records goes together with the manner of death."""
+    records = I.inquests(spark, data_dir)
+    fields = [f for f in DEATH.columns if f not in ("id", "manner_of_death")]
+    return association_with(records, "manner_of_death", fields)
+
+
+def association_with(records: DataFrame, outcome: str, fields: list[str]) -> DataFrame:
+    """Chi-square and Cramer's V of each of ``fields`` with the column ``outcome``.
+
+    Returns field, n_values, chi_square and cramers_v; both measures are null where the field
+    or the outcome has only one value. Every distinct value is a category. All fields are
+    counted in one pass over the records; what follows works on the counts alone.
+    """
+    values = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("value")) for f in fields])
+    cells = materialize(records.select(F.col(outcome).alias("outcome"), F.explode(values).alias("v"))
+                        .groupBy("v.field", "v.value", "outcome").agg(F.count(F.lit(1)).alias("n")))
+    # Every record has every field, so one field's counts add up to those of the outcomes.
+    outcomes = cells.filter(F.col("field") == fields[0]).groupBy("outcome").agg(F.sum("n").alias("of_outcome"))
+    row = outcomes.agg(F.sum("of_outcome").alias("total"), F.count(F.lit(1)).alias("n_outcomes")).first()
+    total, n_outcomes = F.lit(row["total"] or 0).cast("double"), F.lit(row["n_outcomes"])
+
+    of_value = F.sum("n").over(Window.partitionBy("field", "value"))
+    expected = F.col("of_value") * F.col("of_outcome") / total
+    by_value = cells.withColumn("of_value", of_value).join(outcomes, "outcome").groupBy("field", "value").agg(
+        F.sum((F.col("n") - expected) ** 2 / expected).alias("met"),
+        # What is expected of the outcomes that never occur with the value.
+        (F.first("of_value") * (total - F.sum("of_outcome")) / total).alias("unmet"))
+    by_field = by_value.groupBy("field").agg(F.count(F.lit(1)).alias("n_values"), F.sum(F.col("met") + F.col("unmet")).alias("sum"))
+    smaller = F.least("n_values", n_outcomes)
+    return by_field.select("field", "n_values", F.when(smaller > 1, F.col("sum")).alias("chi_square"),
+                           F.when(smaller > 1, F.sqrt(F.col("sum") / (total * (smaller - 1)))).alias("cramers_v"))

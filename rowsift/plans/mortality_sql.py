@@ -3,7 +3,7 @@
 Test oracles only, for the default parameters.
 """
 
-from rowsift.sources.ingest_sql import DEATH_RECORDS as _R
+from rowsift.sources.ingest_sql import DEATH_FIELDS, DEATH_RECORDS as _R, INQUEST_RECORDS
 
 _FIELDS = ("id, resident_status, education_1989_revision, education_2003_revision, "
            "education_reporting_flag, month_of_death, sex, age_type, age, age_substitution_flag, "
@@ -106,3 +106,19 @@ SELECT a.sex, a.years AS age, count(*) FILTER (WHERE b.years = a.years) AS n_dea
        0.5 + avg(b.years - a.years) AS life_expectancy
 FROM (SELECT DISTINCT sex, years FROM known WHERE years >= 0) a
 JOIN known b ON b.sex = a.sex AND b.years >= a.years GROUP BY 1, 2"""
+
+_FACTS = "\n  UNION ALL ".join(f"SELECT '{f}' AS field, CAST({f} AS VARCHAR) AS value, manner_of_death AS manner FROM inquests"
+                              for f, _ in DEATH_FIELDS if f not in ("id", "manner_of_death"))
+
+MANNER_FACTORS = INQUEST_RECORDS + f"""
+, facts AS ({_FACTS})
+, found AS (SELECT field, value, manner, count(*) AS n FROM facts GROUP BY ALL)
+, of_value AS (SELECT field, value, count(*) AS n FROM facts GROUP BY ALL)
+, of_manner AS (SELECT manner_of_death AS manner, count(*) AS n, sum(count(*)) OVER () AS total FROM inquests GROUP BY 1)
+, pairs AS (SELECT v.field, v.value, m.total, v.n * m.n / m.total AS expected, coalesce(f.n, 0) AS observed
+            FROM of_value v CROSS JOIN of_manner m LEFT JOIN found f ON f.field = v.field AND f.value = v.value AND f.manner = m.manner)
+, sums AS (SELECT field, count(DISTINCT value) AS n_values, sum((observed - expected) ^ 2 / expected) AS chi_square, any_value(total) AS total
+           FROM pairs GROUP BY field)
+, smaller AS (SELECT *, least(n_values, (SELECT count(*) FROM of_manner)) AS m FROM sums)
+SELECT field, n_values, CASE WHEN m > 1 THEN chi_square END AS chi_square,
+       CASE WHEN m > 1 THEN sqrt(chi_square / (total * (m - 1))) END AS cramers_v FROM smaller"""

@@ -154,3 +154,11 @@ BIRTH_YEAR_PROFILE = _R + """
 SELECT name, gender, CAST(any_value(total) AS BIGINT) AS total_births, min(year) FILTER (WHERE 4 * born >= total) AS q1_year,
        min(year) FILTER (WHERE 2 * born >= total) AS median_year, min(year) FILTER (WHERE 4 * born >= 3 * total) AS q3_year
 FROM running GROUP BY name, gender"""
+
+SPELLING_VARIANTS = _R + """
+, totals AS (SELECT name, length(name) AS n, CAST(sum(births) AS BIGINT) AS births FROM birth_names GROUP BY name)
+SELECT a.name AS name_a, b.name AS name_b, a.births AS births_a, b.births AS births_b
+FROM totals a JOIN totals b ON encode(a.name) < encode(b.name) AND abs(a.n - b.n) <= 1
+WHERE CASE WHEN a.n = b.n THEN len([i for i in range(1, a.n + 1) if substr(a.name, i, 1) <> substr(b.name, i, 1)]) = 1
+           WHEN a.n > b.n THEN len([i for i in range(1, a.n + 1) if substr(a.name, 1, i - 1) || substr(a.name, i + 1) = b.name]) > 0
+           ELSE len([i for i in range(1, b.n + 1) if substr(b.name, 1, i - 1) || substr(b.name, i + 1) = a.name]) > 0 END"""

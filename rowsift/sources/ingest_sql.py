@@ -109,6 +109,7 @@ POLLUTION_FIELDS = [
 
 BIRTH_NAME_RECORDS = _records_cte("birth_names", "name_lines", ",", BIRTH_NAME_FIELDS)
 DEATH_RECORDS = _records_cte("deaths", "death_lines", ",", DEATH_FIELDS)
+INQUEST_RECORDS = _records_cte("inquests", "inquest_lines", ",", DEATH_FIELDS)
 SENSOR_RECORDS = _records_cte("sensor_readings", "sensor_lines", " ", SENSOR_FIELDS)
 POLLUTION_RECORDS = _records_cte("pollution_readings", "pollution_lines", ",", POLLUTION_FIELDS)
 FEED_RECORDS = _records_cte("feed_readings", "sensor_feed", " ", SENSOR_FIELDS,

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["name_lines", "death_lines", "sensor_lines", "pollution_lines", "sensor_feed"]
+TABLES = ["name_lines", "death_lines", "inquest_lines", "sensor_lines", "pollution_lines", "sensor_feed"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
