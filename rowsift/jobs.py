@@ -7,11 +7,11 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from rowsift.plans import models, mortality, name_profiles, names, pollution, quality, sensors
-from rowsift.streaming import board, feed, restart, windows
+from rowsift.streaming import alerts, board, feed, restart, windows
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [quality, names, name_profiles, mortality, sensors, pollution, models, windows, feed, board, restart]
+_MODULES = [quality, names, name_profiles, mortality, sensors, pollution, models, windows, feed, board, alerts, restart]
 _PREFIXES = ("ingest_", "names_", "deaths_", "sensor_", "pollution_")
 
 

@@ -70,3 +70,13 @@ SELECT station_id, make_timestamp(CAST(floor(epoch_s / 3600) AS BIGINT) * 360000
        count(*) FILTER (WHERE epoch_us(received_at) > (CAST(epoch_s AS BIGINT) + 60) * 1000000) AS n_late,
        min(primary_buffer_voltage) AS min_voltage, max(solar_panel_current) AS max_current
 FROM feed_readings GROUP BY 1, 2"""
+
+FEED_BATTERY_ALERTS = FEED_RECORDS + """
+, readings AS (SELECT station_id, epoch_s, min(primary_buffer_voltage) AS v FROM feed_readings
+               WHERE NOT isnan(primary_buffer_voltage) GROUP BY ALL)
+, ends AS (SELECT *, min(CASE WHEN v >= 3.7::FLOAT THEN epoch_s END) OVER (PARTITION BY station_id ORDER BY epoch_s
+                         ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_well FROM readings)
+, starts AS (SELECT station_id, min(epoch_s) AS alert_start, next_well AS alert_end FROM ends WHERE v < 3.5 GROUP BY station_id, next_well)
+SELECT s.station_id, alert_start, alert_end, count(*) AS n_times, min(v) AS min_voltage
+FROM starts s JOIN readings r ON r.station_id = s.station_id AND r.epoch_s >= alert_start AND (alert_end IS NULL OR r.epoch_s < alert_end)
+GROUP BY ALL"""
