@@ -81,3 +81,15 @@ means AS (SELECT e.latitude, e.longitude, e.hour, avg(h.ozone) AS mean
           GROUP BY 1, 2, 3 HAVING count(*) >= 6)
 SELECT latitude, longitude, CAST(make_timestamp(hour * 3600000000) AS DATE) AS day, count(*) AS n_means, max(mean) AS max_8h_ozone
 FROM means GROUP BY 1, 2, 3"""
+
+NEIGHBOUR_CHECK = _TIMED + """
+, hourly AS (SELECT latitude, longitude, date_trunc('hour', t) AS hour, avg(ozone) AS ozone FROM timed
+             WHERE t IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 GROUP BY ALL)
+, stations AS (SELECT DISTINCT latitude AS lat, longitude AS lon, cos(radians(latitude)) * cos(radians(longitude)) AS x,
+                      cos(radians(latitude)) * sin(radians(longitude)) AS y, sin(radians(latitude)) AS z FROM hourly)
+, nearest AS (SELECT a.lat, a.lon, b.lat AS near_lat, b.lon AS near_lon FROM stations a JOIN stations b ON a.lat <> b.lat OR a.lon <> b.lon
+              QUALIFY row_number() OVER (PARTITION BY a.lat, a.lon ORDER BY
+                round(sqrt((a.x - b.x) ^ 2 + (a.y - b.y) ^ 2 + (a.z - b.z) ^ 2), 10), b.lat, b.lon) <= 5)
+, around AS (SELECT lat, lon, hour, avg(ozone) AS ozone FROM nearest JOIN hourly ON latitude = near_lat AND longitude = near_lon GROUP BY ALL)
+SELECT latitude, longitude, count(*) AS n_hours, avg(h.ozone - a.ozone) AS mean_difference
+FROM hourly h JOIN around a ON latitude = lat AND longitude = lon AND h.hour = a.hour GROUP BY ALL"""

@@ -1,11 +1,15 @@
+import math
+
 import pytest
 
+from rowsift.operators.nearest import nearest_on_globe
 from rowsift.plans import pollution as P
 from rowsift.plans import pollution_sql as Q
 from rowsift.sources.ingest_sql import POLLUTION_RECORDS
 from compare import assert_same_rows, duck
 
 CASES = [
+    (P.pollution_neighbour_check, Q.NEIGHBOUR_CHECK),
     (P.pollution_station_merge_gaps, Q.STATION_GAPS),
     (P.pollution_ozone_8h_max, Q.OZONE_8H_MAX),
     (P.pollution_hourly_max, Q.HOURLY_MAX),
@@ -116,3 +120,20 @@ def test_running_means_equal_a_plain_loop(spark):
     found = P.running_ozone_max(spark.createDataFrame(rows, "latitude double, longitude double, epoch long, ozone int")).collect()
     assert {r.day.day - 1: (r.n_means, round(r.max_8h_ozone, 9)) for r in found} == \
         {day: (n, round(top, 9)) for day, (n, top) in expected.items()}
+
+
+def test_nearest_stations_on_the_globe(spark):
+    # Across the date line and over the pole, in a crowd, alone, and with equal distances.
+    places = [(0.0, 179.9), (0.0, -179.8), (0.0, 178.0), (89.9, 0.0), (89.9, 180.0), (10.0, 10.0), (10.0, 11.0), (10.0, 9.0)]
+    places += [(50 + i / 1e5, 50.0) for i in range(40)]
+
+    def angle(a, b):
+        (p, q), (r, s) = (tuple(map(math.radians, x)) for x in (a, b))
+        return round(2 * math.asin(math.sqrt(math.sin((p - r) / 2) ** 2 + math.cos(p) * math.cos(r) * math.sin((q - s) / 2) ** 2)), 9)
+
+    expected = {(*a, *b) for a in places for b in sorted((b for b in places if b != a), key=lambda b: (angle(a, b), b))[:2]}
+    points = spark.createDataFrame(places + places[:3], "latitude double, longitude double")
+    assert {tuple(r) for r in nearest_on_globe(points, 2).collect()} == expected
+    assert nearest_on_globe(points.limit(0), 2).count() == 0
+    few = spark.createDataFrame(places[:3], "latitude double, longitude double")
+    assert nearest_on_globe(few, 5).count() == 6
