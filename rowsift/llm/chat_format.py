@@ -4,11 +4,13 @@ A legal sequence may start with one system turn, then user and assistant take tu
 Each turn can keep its role, take another one, or join the turn before it, and an
 empty turn can be put in front of it. These choices have costs, and the cheapest way
 through a transcript is a shortest path over the role of the last turn so far.
-Costs of stretches combine like matrices, so long transcripts are split.
+Costs of stretches combine like matrices, so long transcripts are split. Where they are
+split depends on the transcript alone, so its repair does, too.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +25,7 @@ STATES = ["start", "system", "user", "assistant"]
 NEXT = {"start": ["system", "user"], "system": ["user"], "user": ["assistant"], "assistant": ["user"]}
 RELABEL, INSERT, MERGE_OTHER, MERGE_SAME = 2.0, 1.5, 3.0, 0.5
 OPEN, CLOSE = "<|im_start|>{}\n", "<|im_end|>\n"
+_MARKER = re.compile(r"<(?=\|im_(start|end)\|>)")
 
 
 def _moves() -> dict[str, list[tuple[float, int, int, str]]]:
@@ -54,15 +57,25 @@ def repair_chats(turns: DataFrame, stretch: int = 2000) -> DataFrame:
     then role and text, so repeated rows stay next to each other. Roles are compared
     in lower case; null and unknown ones are relabelled or merged. A null text is
     empty; a null conv_id is a conversation like any other. Of equally cheap repairs,
-    the same one is always chosen. ``stretch`` turns at most are handled at a time.
+    the same one is always chosen, whatever else is in the table. ``stretch`` turns at
+    most are handled at a time. A marker of the format within a text gets a space after
+    its first character, so no text can begin or end a turn.
     """
     spark = turns.sparkSession
     path, costs_path = work_path(spark, "turns"), work_path(spark, "stretch-costs")
     keys = [F.col("conv_id"), F.col("turn").asc_nulls_last(), F.col("role"), F.col("text")]
     (turns.select("conv_id", "turn", "role", "text").repartitionByRange(*keys).sortWithinPartitions(*keys)
      .withColumn("row", F.monotonically_increasing_id()).write.parquet(path))
-    # Rows of a conversation follow each other, also from one part to the next.
-    rows = spark.read.parquet(path).withColumn("stretch", F.expr(f"row div {stretch}"))
+    # Rows of a conversation follow each other, also from one part to the next. Only of
+    # those longer than a stretch, the position of rows has to be known.
+    rows = spark.read.parquet(path).withColumn("part", F.expr("shiftright(row, 33)"))
+    conversation = Window.partitionBy("conv_id")
+    earlier = F.sum("n").over(conversation.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    long = rows.groupBy("conv_id", "part").agg(F.count("*").alias("n"), F.min("row").alias("start")) \
+        .select(F.col("conv_id").alias("c"), F.col("part").alias("p"), (F.coalesce(earlier, F.lit(0)) - F.col("start")).alias("shift"),
+                F.sum("n").over(conversation).alias("turns")).filter(F.col("turns") > stretch)
+    rows = rows.join(long, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("part") == F.col("p")), "left") \
+        .withColumn("stretch", F.coalesce(F.expr(f"(row + shift) div {stretch}"), F.lit(0))).drop("c", "p", "part", "shift", "turns")
     sizes = rows.groupBy("conv_id", "stretch").agg(F.count("*").alias("n"))
     order = Window.partitionBy("conv_id").orderBy("stretch")
     (rows.groupBy("conv_id", "stretch").applyInPandas(_costs, "conv_id long, stretch long, costs array<double>")
@@ -132,7 +145,7 @@ def _render(rows: pd.DataFrame) -> pd.DataFrame:
     path = _path(list(_steps(rows)), int(head["enter"]), int(head["leave"]))
     parts, state = [], int(head["enter"])
     for (after, action), text in zip(path, rows["text"]):
-        text = text if isinstance(text, str) else ""
+        text = _MARKER.sub("< ", text) if isinstance(text, str) else ""
         if action == "merge":
             parts.append("\n" + text)
         else:
