@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsift.functions.numbers import double_text, float_text, int_text
@@ -88,15 +88,17 @@ def field_profile_of(table: str, records: DataFrame, fields: list[str]) -> DataF
 
     single = F.col("field").isin([f for f in fields if types[f] == "float"])
 
-    def text(value: str):
-        number = F.col(f"{value}.number")
-        return F.coalesce(f"{value}.text", int_text(F.col(f"{value}.whole")),
+    def text(value: Column) -> Column:
+        number = value["number"]
+        return F.coalesce(value["text"], int_text(value["whole"]),
                           F.when(single, float_text(number.cast("float"))).otherwise(double_text(number)))
 
     every = records.sparkSession.createDataFrame([(f,) for f in fields], "field string")
-    return every.join(profile, "field", "left").select(
+    # One expression for all three values: the code generated for three would be too long to compile.
+    texts = F.transform(F.array("min_value", "max_value", "top.value"), text)
+    return every.join(profile, "field", "left").withColumn("texts", texts).select(
         F.lit(table).alias("table_name"), "field", F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"),
-        text("min_value").alias("min_value"), text("max_value").alias("max_value"), text("top.value").alias("top_value"),
+        F.get("texts", F.lit(0)).alias("min_value"), F.get("texts", F.lit(1)).alias("max_value"), F.get("texts", F.lit(2)).alias("top_value"),
         F.coalesce(-F.col("top.less"), F.lit(0)).cast("bigint").alias("n_top"))
 
 
