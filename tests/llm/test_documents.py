@@ -197,6 +197,37 @@ def test_repeated_lines(spark):
     assert [(r.doc_id, r.line_no) for r in line_dedup.repeated_lines(table(spark, blanks)).collect()] == [(1, 3)]
 
 
+def test_lines_that_are_alike_share_a_third():
+    # Short made-up lines over few words, so that many differ by a word left out, changed or moved.
+    draw = random.Random(3)
+    lines = [" ".join(draw.choices("abc", k=draw.randint(1, 10))) for _ in range(500)]
+    lines += [" ".join(words[:i] + words[i + 1:j] + ["x"] + words[j:]) for words in [list("abcdefghijklmnopq"[:n]) for n in range(2, 17)]
+              for i in range(len(words)) for j in range(i + 1, len(words) + 1)]
+    lines = sorted({*lines, *(" ".join("abcdefghijklmnopq"[:n]) for n in range(2, 17))})
+    for least in (1, 3, 5):
+        keys = [set(line_dedup.deletion_keys(line, least).tolist()) for line in lines]
+        thirds = [set() for _ in lines]
+        for i, key in zip(*line_dedup.third_keys(lines, least)):
+            thirds[i].add(int(key))
+        assert all(thirds[a] & thirds[b] for a, b in combinations(range(len(lines)), 2) if keys[a] & keys[b])
+
+
+def test_only_lines_that_share_words_get_keys(spark, monkeypatch):
+    # Keys for a word left out take far more room than the text, so lines like no other must get none.
+    lines = [" ".join(f"w{i}x{k}" for k in range(20)) for i in range(50)]
+    docs = table(spark, [(i, line, None, None) for i, line in enumerate([*lines, lines[7] + " more"])])
+    asked = spark.sparkContext.accumulator(0)
+    keys = line_dedup.deletion_keys
+
+    def counted(line, least_words):
+        asked.add(1)
+        return keys(line, least_words)
+
+    monkeypatch.setattr(line_dedup, "deletion_keys", counted)
+    assert [(r.doc_id, r.first_doc_id, r.distance) for r in line_dedup.repeated_lines(docs).collect()] == [(50, 7, 1)]
+    assert asked.value <= 2
+
+
 def test_licence_notices(spark):
     text = "Some words. Licensed under the Apache Licence, Version 2.0! released under the MIT license"
     rows = licence_scan.scan_licences(table(spark, [(1, text, "", ""), (2, None, "", ""), (3, "the license", "", "")])).collect()
