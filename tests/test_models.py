@@ -43,6 +43,22 @@ def test_ozone_forecast_beats_mean_on_later_period(spark, sf001):
     assert err[0] < same  # the present value as the forecast
 
 
+def test_ozone_features_are_made_once(spark, sf001, monkeypatch):
+    made, features = spark.sparkContext.accumulator(0), M.ozone_features
+
+    def counted(*args):
+        rows = features(*args)
+
+        def count(batches):
+            for batch in batches:
+                made.add(len(batch))
+                yield batch
+        return rows.mapInArrow(count, rows.schema)
+
+    monkeypatch.setattr(M, "ozone_features", counted)
+    assert M.pollution_ozone_forecast(spark, sf001).count() == made.value > 0
+
+
 def test_ozone_features_roles(spark, sf001):
     feats = M.ozone_features(spark, sf001)
     row = feats.filter(F.col("lag_5m").isNotNull() & F.col("next_1h").isNotNull()).first()
