@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsift.functions.times import utc_day
+from rowsift.session import work_path
 from rowsift.sources import ingest as I
 from rowsift.sources.records import SENSOR
 from rowsift.streaming.table import PART, PartitionedTable
@@ -23,9 +24,14 @@ def refresh_archive(spark: SparkSession, delivery: DataFrame, archive_dir: str)
     """
     archive = PartitionedTable(spark, archive_dir)
     day = F.unix_date("archive_day").cast("bigint")
-    new = I.ingest_sensor(delivery).withColumn("archive_day", utc_day(F.col("epoch_s"))).withColumn(PART, day)
+    # A delivery can be costly to make and to parse, so its lines are written once; those
+    # that aren't valid still tell which files came.
+    path = work_path(spark, "delivery")
+    I.flag_records(delivery, SENSOR).withColumn("archive_day", utc_day(F.col("epoch_s"))).withColumn(PART, day).write.parquet(path)
+    lines = spark.read.parquet(path)
+    new = lines.filter(I.VALID).drop(I.VALID)
     days = new.select(PART).distinct()
-    files = delivery.select(F.col("source_file").alias("delivered")).distinct()
+    files = lines.select(F.col("source_file").alias("delivered")).distinct()
     again = F.col("source_file").eqNullSafe(F.col("delivered"))
     stored = archive.read()
     if stored is not None:

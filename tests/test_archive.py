@@ -51,3 +51,18 @@ def test_a_delivery_that_fails_midway_loses_nothing(spark, tmp_path):
     assert stored(spark, path) == [("a", 1, 0, 1)]
     A.refresh_archive(spark, newer, path)
     assert stored(spark, path) == [("a", 1, 0, 2), ("b", 1, 1, 3)]
+
+
+def test_a_delivery_is_read_once(spark, tmp_path):
+    path, read = str(tmp_path / "archive"), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    files = delivery(spark, {"a": [line(1, 5, 1), "broken"], "b": [line(2, DAY, 3)]})
+    for times in (1, 2):
+        A.refresh_archive(spark, files.mapInArrow(count, files.schema), path)
+        assert read.value == 3 * times
+    assert stored(spark, path) == [("a", 1, 0, 1), ("b", 1, 1, 3)]
