@@ -7,6 +7,7 @@ from rowsift.streaming import feed as FD
 from rowsift.streaming import restart as RS
 from rowsift.streaming import windows as W
 from rowsift.streaming import windows_sql as Q
+from rowsift.streaming.sinks import write_window_text
 from compare import assert_same_rows
 
 
@@ -108,3 +109,12 @@ def test_a_stream_reads_a_table_of_part_files(spark, tmp_path):
         .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start()
     query.awaitTermination(60)
     assert sum(seen) == 300 and len([n for n in seen if n]) == 3
+
+
+def test_windows_written_again_are_replaced_by_one_file_each(spark, tmp_path):
+    for text in ("old", "new"):
+        rows = spark.range(60).select((F.col("id") % 20 * 10).alias("window_end"), F.lit(text).alias("text"))
+        write_window_text(rows, str(tmp_path / "windows"), "window_end", F.col("text"))
+    # Any further file would cost another process on a mounted file system.
+    assert sorted(p.name for p in tmp_path.rglob("*") if p.is_file()) == ["part-00000.txt"] * 20
+    assert [(r.line, r["count"]) for r in W.window_files(spark, str(tmp_path / "windows")).groupBy("line").count().collect()] == [("new", 60)]
