@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rowsift.llm import (chat_format, exact_dedup, fingerprints, language_id, licence_scan, line_dedup, mixing,
@@ -78,6 +79,20 @@ def test_edited_copies_meet_through_their_original(spark):
     assert alike > 100 and next(r.group_size for r in rows if r.doc_id == 60) >= alike
 
 
+def test_near_duplicates_send_no_table_to_the_driver(spark, odd_rows, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *args, **kwargs):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        return write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    found = near_dedup.near_duplicates(table(spark, odd_rows))
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert sum("SortMergeJoin" in plan for plan in plans) > 5
+    assert not [plan for plan in plans if "Broadcast" in plan]
+
+
 def test_short_texts_share_a_sketch_with_their_near_copies():
     words = [f"w{i}" for i in range(30)]
     for n in range(8, 16):
