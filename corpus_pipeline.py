@@ -57,8 +57,11 @@ STAGES = [
 
 
 def _keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``kept``; null is an id like any other."""
-    wanted = kept.select(F.col("doc_id").alias("_kept"))
+    """The rows of ``docs`` whose doc_id is in ``kept``; null is an id like any other.
+
+    They are joined by sorting, as the ids grow with the corpus and the driver would hold them all.
+    """
+    wanted = kept.select(F.col("doc_id").alias("_kept")).hint("merge")
     return docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["_kept"]), "left_semi")
 
 

@@ -30,3 +30,10 @@ def test_stages_take_effect_in_order(spark):
     assert len(mixed) > 0.9 * len(close)
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()
     assert {r.doc_id for r in pieces} == mixed and len({r.sequence_id for r in pieces}) < len(mixed)
+
+
+def test_ids_of_kept_documents_are_joined_by_sorting(spark):
+    docs = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "doc_id long, text string")
+    kept = corpus_pipeline._keep(docs, docs.filter("doc_id = 1 or doc_id is null"))
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert {r.text for r in kept.collect()} == {"a", "c"}
