@@ -79,6 +79,50 @@ def test_edited_copies_meet_through_their_original(spark):
     assert alike > 100 and next(r.group_size for r in rows if r.doc_id == 60) >= alike
 
 
+def changed_copy(words: list[str], mark: str, at: list[int]) -> str:
+    return " ".join(f"{mark}{i}" if i in at else word for i, word in enumerate(words))
+
+
+def test_copies_that_differ_are_not_all_compared_with_each_other(spark, monkeypatch):
+    # Made-up copies that are alike neither their original nor each other, but for the last two.
+    draw, compared, alike = random.Random(3), [], near_dedup._alike
+    original = [f"w{i}" for i in range(200)]
+    texts = [" ".join(original)] + [changed_copy(original, f"x{i}-", draw.sample(range(5, 195), 8)) for i in range(200)]
+    texts += [changed_copy(original, "y", list(range(10, 190, 22))), changed_copy(original, "y", list(range(10, 180, 22)))]
+
+    def counted(pairs, *args):
+        compared.append(pairs.count())
+        return alike(pairs, *args)
+
+    monkeypatch.setattr(near_dedup, "_alike", counted)
+    rows = near_dedup.near_duplicates(table(spark, [(i, t, "en", "a") for i, t in enumerate(texts)])).collect()
+    prints = [near_dedup.shingles(t) for t in texts]
+    links = [(i, j) for i, j in combinations(range(len(texts)), 2) if near_dedup.alignment_similarity(prints[i], prints[j]) >= 0.8]
+    groups = {r.doc_id: r.group_id for r in rows}
+    assert (201, 202) in links and all(groups[i] == groups[j] for i, j in links)
+    assert sum(compared) < 5 * len(texts)
+
+
+def test_alike_texts_meet_in_a_rare_passage(spark):
+    # Made-up copies with changed words and without some of their first or last ones.
+    draw, texts = random.Random(7), []
+    for n in (13, 40, 120, 200):
+        words = [f"w{n}-{i % 30}" for i in range(n)]
+        for _ in range(150):
+            first, changes = draw.choice([0, 0, n // 16]), draw.sample(range(n), draw.randint(0, 1 + n // 200))
+            texts.append(changed_copy(words, draw.choice("xyz"), changes).split()[first:n - draw.choice([0, 0, n // 12])])
+    texts = sorted({" ".join(t) for t in texts})
+    passages = near_dedup._rare_passages(spark.createDataFrame(list(enumerate(texts)), "row long, text string"), 0.8).collect()
+    met = {row: (set(), set()) for row in range(len(texts))}
+    for r in passages:
+        met[r.row][0].add(r.passage)
+        if not r.longer:
+            met[r.row][1].add(r.passage)
+    prints = [near_dedup.shingles(t) for t in texts]
+    links = [(i, j) for i, j in combinations(range(len(texts)), 2) if near_dedup.alignment_similarity(prints[i], prints[j]) >= 0.8]
+    assert len(links) > 300 and all(met[i][0] & met[j][1] or met[i][1] & met[j][0] for i, j in links)
+
+
 def test_near_duplicates_send_no_table_to_the_driver(spark, odd_rows, monkeypatch):
     plans, write = [], DataFrameWriter.parquet
 
