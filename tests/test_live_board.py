@@ -5,11 +5,12 @@ import threading
 import pytest
 from pyspark.sql import functions as F
 
+from rowsift.session import configure_streams
 from rowsift.sources import lines as L
 from rowsift.streaming.board import live_board, sensor_live_board, start_live_board
 from rowsift.streaming.feed import feed_stream
 from rowsift.streaming.sinks import KeyedUpsert, table_rows
-from rowsift.streaming.table import PartitionedTable
+from rowsift.streaming.table import PART, PartitionedTable
 from rowsift.streaming.windows_sql import FEED_BOARD
 from compare import assert_same_rows
 
@@ -77,3 +78,17 @@ def test_old_writes_of_the_same_run_are_removed(spark, tmp_path, monkeypatch):
         upsert(spark.createDataFrame([(i % 2, i)], "k long, v long"), i)
     assert {(r.k, r.v) for r in PartitionedTable(spark, str(tmp_path)).read().collect()} == {(0, 4), (1, 5)}
     assert len([p for p in (tmp_path / "rows").glob("*/__part=0")]) <= 4
+
+
+def test_partitions_of_a_stream_s_table_are_listed_in_few_tasks(spark, tmp_path):
+    configure_streams(spark)
+    table = PartitionedTable(spark, str(tmp_path))
+    table.replace(spark.range(100).withColumn(PART, F.col("id")), set(range(100)), 0)
+    spark.sparkContext.setJobGroup("read-partitions", "")
+    try:
+        assert table.read().count() == 100
+        jobs = spark.sparkContext.statusTracker()
+        stages = [s for j in jobs.getJobIdsForGroup("read-partitions") for s in jobs.getJobInfo(j).stageIds]
+        assert stages and max(info.numTasks for s in stages if (info := jobs.getStageInfo(s))) < 100
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
