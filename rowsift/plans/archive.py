sensor_archive_refresh: write a delivery once, where the archive keeps it

Symptom: Taking a delivery into the archive wrote all its lines to a work folder, then scanned that copy up to four times and wrote the readings again.
Evidence: On 2.0 million lines the query read 24,009,867 rows in 17 Parquet scans; finding days, finding files and writing each scanned the copy anew.
Fix: Lines are parsed and written straight into the archive's day folders and count once the delivery is committed. The folder names give the new days, the delivered file names are collected once, and a day whose files all came again is not read for rows to keep.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2025 -> 1550 s, shuffle 6.90 -> 5.88 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 2.19 GB, longest task 50 -> 39 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 10252 -> 8280 s, shuffle 41.94 -> 35.84 GB, spill 11.06 -> 0.00 GB, read 22.47 -> 13.32 GB, longest task 102 -> 76 s, peak JVM execution memory of a task 1040 -> 671 MB; with hot keys, at 1 GB of input CPU 1877 -> 1650 s, shuffle 6.90 -> 5.88 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 2.19 GB, longest task 51 -> 47 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -24,25 +24,26 @@ def refresh_archive(spark: SparkSession, delivery: DataFrame, archive_dir: str)
     """
     archive = PartitionedTable(spark, archive_dir)
     day = F.unix_date("archive_day").cast("bigint")
-    # A delivery can be costly to make and to parse, so its lines are written once; those
-    # that aren't valid still tell which files came.
-    path = work_path(spark, "delivery")
-    I.flag_records(delivery, SENSOR).withColumn("archive_day", utc_day(F.col("epoch_s"))).withColumn(PART, day).write.parquet(path)
-    lines = spark.read.parquet(path)
-    new = lines.filter(I.VALID).drop(I.VALID)
-    days = new.select(PART).distinct()
-    files = lines.select(F.col("source_file").alias("delivered")).distinct()
-    again = F.col("source_file").eqNullSafe(F.col("delivered"))
-    stored = archive.read()
+    # A delivery can be costly to make and to parse, so its lines are written once, where the
+    # archive keeps them. Those that aren't valid belong to no day, but tell which files came.
+    lines = I.flag_records(delivery, SENSOR).withColumn("archive_day", utc_day(F.col("epoch_s")))
+    folder, touched = archive.stage(lines.withColumn(PART, F.when(F.col(I.VALID), day)).drop(I.VALID))
+    stored, kept = archive.read(), None
     if stored is not None:
-        days = days.union(stored.select("source_file", day.alias(PART)).join(files, again, "left_semi").select(PART)).distinct()
-    touched = {row[0] for row in days.collect()}  # a number for each day
-    if not touched:
-        return
-    kept = archive.read(touched)
-    if kept is not None:
-        new = new.unionByName(kept.withColumn(PART, day).join(files, again, "left_anti"))
-    archive.replace(new, touched, archive.state()[1] + 1)
+        path = work_path(spark, "delivered_files")
+        spark.read.schema("source_file string").parquet(folder).select(F.col("source_file").alias("delivered")).distinct().write.parquet(path)
+        files = spark.read.parquet(path)
+        again = F.col("source_file").eqNullSafe(F.col("delivered"))
+        came = F.col("came").isNotNull()
+        days = stored.select("source_file", day.alias(PART)).join(files.withColumn("came", F.lit(True)), again, "left") \
+            .groupBy(PART).agg(F.every(came).alias("whole"), F.some(came).alias("some")).filter("some").collect()  # a row for each day
+        touched = touched.union(row[PART] for row in days)
+        # A day whose files all came again keeps nothing.
+        kept = archive.read(touched.difference(row[PART] for row in days if row["whole"]))
+        if kept is not None:
+            kept = kept.withColumn(PART, day).join(files, again, "left_anti")
+    if touched:
+        archive.replace(kept, touched, archive.state()[1] + 1, folder)
 
 
 def archived_readings(spark: SparkSession, archive_dir: str) -> DataFrame:

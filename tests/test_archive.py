@@ -66,3 +66,35 @@ def test_a_delivery_is_read_once(spark, tmp_path):
         A.refresh_archive(spark, files.mapInArrow(count, files.schema), path)
         assert read.value == 3 * times
     assert stored(spark, path) == [("a", 1, 0, 1), ("b", 1, 1, 3)]
+
+
+def test_a_delivery_is_stored_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(A, "work_path", lambda _, name: str(tmp_path / name))
+    files = delivery(spark, {"a": [line(1, 5, 1), line(1, DAY, 2)], "b": [line(2, DAY, 3)]})
+    A.refresh_archive(spark, files, str(tmp_path / "archive"))
+    written = [spark.read.parquet(str(path)) for path in tmp_path.rglob("part-*.parquet")]
+    assert sum(rows.count() for rows in written if "epoch_s" in rows.columns) == 3
+
+
+def test_only_days_with_other_files_are_read_again(spark, tmp_path, monkeypatch):
+    path, read, asked = str(tmp_path / "archive"), A.PartitionedTable.read, []
+    A.refresh_archive(spark, delivery(spark, {"a": [line(1, 5, 1), line(1, DAY, 2)], "b": [line(2, DAY, 3)]}), path)
+    monkeypatch.setattr(A.PartitionedTable, "read", lambda table, parts=None: asked.append(parts) or read(table, parts))
+    A.refresh_archive(spark, delivery(spark, {"a": [line(1, 5, 7), line(1, DAY, 8)]}), path)
+    assert asked == [None, {1}]
+    assert stored(spark, path) == [("a", 1, 0, 7), ("a", 2, 1, 8), ("b", 1, 1, 3)]
+
+
+def test_odd_deliveries(spark, tmp_path):
+    path = str(tmp_path / "archive")
+    A.refresh_archive(spark, delivery(spark, {}), path)
+    assert stored(spark, path) == []
+    twice = delivery(spark, {"": [line(1, 5, 1)], "b": [line(1, 5, 2), None]})
+    nameless = twice.withColumn("source_file", F.expr("nullif(source_file, '')"))
+    A.refresh_archive(spark, nameless.union(nameless), path)
+    A.refresh_archive(spark, delivery(spark, {}), path)
+    rows = A.archived_readings(spark, path).select("source_file", "sequence_number").collect()
+    assert sorted(map(tuple, rows), key=str) == [("b", 2), ("b", 2), (None, 1), (None, 1)]
+    A.refresh_archive(spark, nameless.filter("source_file is null").withColumn("line", F.lit(line(1, DAY, 9))), path)
+    rows = A.archived_readings(spark, path).select("source_file", "sequence_number").collect()
+    assert sorted(map(tuple, rows), key=str) == [("b", 2), ("b", 2), (None, 9)]
