sensor_merge: parse station lines once and sort them once

Symptom: Merging the station files parsed every line twice and sorted all readings twice, the second time only to return written rows in their order.
Evidence: On 2.0 million lines, finding the ranges of the first sort took as long as the sort's own pass (59 and 62 s of task time), since both parsed and formatted every line; the sorted files then went through another full shuffle.
Fix: Parsed readings stay on the executors' disks while they are sorted, the text of a line is made after the sort, and the part files are read back in name order, which needs no sort.
Effect: at 1 GB of input CPU 2084 -> 1351 s, shuffle 3.81 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 3.33 GB, longest task 78 -> 52 s, peak JVM execution memory of a task 218 -> 268 MB; at 6 GB of input CPU 11803 -> 6294 s, shuffle 22.59 -> 5.54 GB, spill 0.00 -> 0.00 GB, read 28.85 -> 20.02 GB, longest task 146 -> 87 s, peak JVM execution memory of a task 235 -> 268 MB; with hot keys, at 1 GB of input CPU 1956 -> 1210 s, shuffle 3.81 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 3.33 GB, longest task 71 -> 47 s, peak JVM execution memory of a task 218 -> 268 MB.

@@ -9,6 +9,7 @@ NaN, which is how Spark orders floats.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from rowsift.session import work_path
 from rowsift.sources import ingest as I
 from rowsift.sources.records import SENSOR
 from rowsift.sources.lines import read_text_folder
-from rowsift.sources.sinks import write_ordered_text
+from rowsift.sources.sinks import read_ordered_text, write_ordered_text
 from rowsift.sources.versions import next_version
 
 _INT_FIELDS = [n for n, _ in SENSOR.fields[:9]]
@@ -69,18 +70,22 @@ def merge_readings_to_text(spark: SparkSession, readings: DataFrame, output_dir:
                            single_file: bool = False) -> DataFrame:
     """Write ingested readings as ordered comma-separated lines; read them back."""
     typed, version = readings.select(*SENSOR.columns), next_version(spark, output_dir)
-    write_ordered_text(typed.withColumn("line", reading_line(typed)), version, MERGE_ORDER,
-                       single_file=single_file)
-    return read_merged(spark, version, MERGE_ORDER)
-
-
-def read_merged(spark: SparkSession, path: str, order: list[str]) -> DataFrame:
-    """Parse a merged output folder back into readings with their line."""
-    raw = spark.read.text(path).select(F.col("value").alias("line"))
+    # Spark reads what it sorts twice, first to find the ranges; the lines are parsed only once.
+    typed.persist(StorageLevel.DISK_ONLY)
+    try:
+        write_ordered_text(typed, version, MERGE_ORDER, line=reading_line(typed), single_file=single_file)
+    finally:
+        typed.unpersist()
+    return read_merged(spark, version)
+
+
+def read_merged(spark: SparkSession, path: str) -> DataFrame:
+    """Parse a merged output folder back into readings with their line, in file order."""
+    raw = read_ordered_text(spark, path)
     toks = F.split(F.col("line"), ",")
     typed = [F.get(toks, i).cast("int" if n in _INT_FIELDS else "float").alias(n)
              for i, n in enumerate(SENSOR.columns)]
-    return raw.select(*typed, "line").orderBy(*order)
+    return raw.select(*typed, "line")
 
 
 def sensor_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,16 +24,30 @@ def ordered(df: DataFrame, order: Sequence[ColumnLike], single_file: bool = Fals
 
 
 def write_ordered_text(df: DataFrame, path: str, order: Sequence[ColumnLike],
-                       line: str = "line", single_file: bool = False) -> None:
-    """Write ``df[line]`` sorted by ``order`` as text part files.
+                       line: ColumnLike = "line", single_file: bool = False) -> None:
+    """Write ``line`` of ``df`` sorted by ``order`` as text part files.
 
     Part file k holds the k-th key range of a range-partitioned sort, so the
     order of the part names is the row order; ``single_file`` sends every
-    row through one task (only for results of bounded size).
+    row through one task (only for results of bounded size). A ``line`` given as an
+    expression is made after the sort, so its text is not shuffled.
     """
     ordered(df, order, single_file).select(line).write.mode("errorifexists").text(path)
 
 
+def read_ordered_text(spark: SparkSession, path: str) -> DataFrame:
+    """The lines (``line``) of a folder written by ``write_ordered_text``, in their order.
+
+    ``spark.read`` deals files out to tasks by size, so rows would have to be sorted again.
+    A text RDD keeps the part files in name order.
+    """
+    sc = spark.sparkContext
+    parts = path.replace(",", "{\\,}") + "/part-*"  # a plain comma would separate two paths
+    lines = sc._jsc.sc().textFile(parts, sc.defaultMinPartitions)
+    rows = spark._jsparkSession.createDataset(lines, sc._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(rows, spark).toDF("line")
+
+
 def write_single_text(df: DataFrame, path: str, order: Sequence[ColumnLike],
                       line: str = "line") -> None:
     """One ordered text file (for small, bounded results such as a per-year series)."""

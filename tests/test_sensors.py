@@ -69,6 +69,40 @@ def test_second_merge_replaces_the_first(spark, tiny, odd, tmp_path):
     assert text_lines(spark, current_version(spark, out)).count() == I.sensor_readings(spark, tiny).count()
 
 
+def test_merged_rows_come_in_file_order_without_a_second_sort(spark, sf001, tmp_path):
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # for several part files
+    try:
+        merged = S.sensor_merge(spark, sf001, output_dir=str(tmp_path / "a,b"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert "Exchange" not in merged._jdf.queryExecution().toString()
+    files = sorted((tmp_path / "a,b" / "v000001").glob("part-*"))
+    assert len(files) > 1
+    rows = merged.collect()
+    assert [r.line for r in rows] == [line for file in files for line in file.read_text().splitlines()]
+    keys = [(r.epoch_s, r.station_id, r.sequence_number) for r in rows]
+    assert keys == sorted(keys)
+
+
+def test_merge_parses_each_line_once(spark, tmp_path):
+    # Readings made up for the test; two are equal, and one line is broken.
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    texts = [" ".join(map(str, [1, 2009, 1, 1, 0, 0, 0, epoch, 7, *[1.5] * 10])) for epoch in (30, 10, 20, 10)] + ["broken", None]
+    lines = spark.createDataFrame([("a", i, text) for i, text in enumerate(texts)], "source_file string, line_no long, line string")
+    merged = S.merge_readings_to_text(spark, I.ingest_sensor(lines.mapInArrow(count, lines.schema)), str(tmp_path / "merged"))
+    assert [r.epoch_s for r in merged.collect()] == [10, 10, 20, 30]
+    assert read.value == len(texts)
+    nothing = S.merge_readings_to_text(spark, I.ingest_sensor(lines.filter("line = 'broken'")), str(tmp_path / "merged"))
+    assert nothing.collect() == []
+
+
 def test_float_text_is_plain_and_shortest(spark):
     vals = [98.126, 1.0, 1e7, 1e-4, 2147483648.0, -0.5, 3.9, 123456789.0, 0.001, 3.4e38, -1.5e38, 1.25e-30]
     df = spark.createDataFrame([(v,) for v in vals], "x float")
