@@ -40,15 +40,20 @@ def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     in splits: lines are numbered within their split and moved on by the lines of earlier ones.
     """
     raw = L.read_text_files(spark, folder)
-    rows = raw.select(_decoded(_decoded(F.col("_metadata.file_name"))).alias("source_file"),
-                      F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row"),
-                      F.col("value").alias("line"))
-    splits = rows.groupBy("source_file", "split").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
-    earlier = Window.partitionBy("source_file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = splits.select("source_file", "split", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    rows = raw.select(F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+                      F.monotonically_increasing_id().alias("row"), F.col("value").alias("line"))
+    # Names are decoded once for each split, not for each line. Files whose names become equal are numbered as one.
+    splits = rows.groupBy("file", "split").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n")) \
+        .withColumn("source_file", _decoded(_decoded(F.col("file"))))
+    earlier = Window.partitionBy("source_file").orderBy("split").rangeBetween(Window.unboundedPreceding, -1)
+    first = F.min("first").over(Window.partitionBy("source_file", "split"))
+    # Most names stay as they are and need not be sent along.
+    shifts = splits.select("file", "split", F.nullif("source_file", "file").alias("renamed"),
+                           (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - first + 1).alias("shift"))
     if len(raw.inputFiles()) + raw.rdd.getNumPartitions() <= BROADCAST_SPLITS:
         shifts = F.broadcast(shifts)
-    return rows.join(shifts, ["source_file", "split"]).select("source_file", (F.col("row") + F.col("shift")).alias("line_no"), "line")
+    return rows.join(shifts, ["file", "split"]).select(
+        F.coalesce("renamed", "file").alias("source_file"), (F.col("row") + F.col("shift")).alias("line_no"), "line")
 
 
 def _decoded(name: Column) -> Column:

@@ -35,6 +35,24 @@ def test_a_file_in_many_splits_is_numbered_through(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_names_are_decoded_for_splits_not_for_lines(spark, tmp_path):
+    lines = numbered_lines(spark, write(tmp_path / "in", {"a%2Fb": "x\ny\n"}))
+    plan = lines._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    decoding = [i for i, node in enumerate(plan) if "decode" in node]
+    assert len(decoding) == 1 and any("Aggregate" in node for node in plan[decoding[0]:])
+
+
+def test_files_whose_names_decode_to_the_same(spark, tmp_path):
+    folder = write(tmp_path / "in", {"a%2Bb": "x\ny\n", "a+b": "z\n", "%2": "x\n\nx\n"})
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")  # one task reads all files
+    try:
+        found = sorted(tuple(r) for r in numbered_lines(spark, folder).collect())
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert [row for row in found if row[0] == "%2"] == [("%2", 1, "x"), ("%2", 2, ""), ("%2", 3, "x")]
+    assert [row[:2] for row in found if row[0] == "a+b"] == [("a+b", 1), ("a+b", 2), ("a+b", 3)]
+
+
 def test_jobs_run_on_loaded_tables(spark, tmp_path):
     data_dir = str(tmp_path / "data")
     folder = write(tmp_path / "in", {"a.csv": "Id,Name,Year,Gender,State,Count\n1,Ben,1990,M,NY,7\n", "b.csv": "2,Ben,1991,M,NY,2"})
